@@ -1,10 +1,10 @@
-"""Running counts and sums per key in a given order, safe for hot keys.
+"""Prefix scans (running sums, counts and maxima) per key in a given order, safe for hot keys.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task, so a key
 holding a third of the rows becomes a third of the job in one task. Here the rows are instead
 range-partitioned on (key, order): Spark samples the full sort key, so a hot key is cut into many
 contiguous chunks of about equal size. Each chunk computes its own running values, and a small
-table of chunk totals gives every chunk the offset of the chunks before it in the same key.
+table of chunk totals gives every chunk the combined value of the chunks before it in the key.
 
 Only a key that crosses a chunk boundary needs an offset, and each boundary is crossed by at most
 one key, so the offset table has fewer rows than there are chunks. That bound is what makes its
@@ -15,19 +15,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   sums: Sequence[str] = (), count_name: str = "run_count",
-                   sum_prefix: str = "run_", chunks: int | None = None) -> DataFrame:
-    """Add ``run_count`` (1-based position of the row in its key) and ``run_<c>`` running sums.
 
-    ``order`` must make rows of one key distinct (end it with a unique id); ties would make the
-    running values depend on the shuffle.
+def _combine(fn: str, offset: Column, local: Column) -> Column:
+    if fn == "sum":
+        return F.coalesce(offset, F.lit(0)) + F.coalesce(local, F.lit(0))
+    pick = F.greatest if fn == "max" else F.least
+    return pick(offset, local)
+
+
+def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                aggs: dict[str, tuple[str, str]], inclusive: bool = True,
+                chunks: int | None = None) -> DataFrame:
+    """Add one column per entry of ``aggs`` = {out: (fn, column)}, fn one of sum, max, min.
+
+    Each value aggregates ``column`` over the rows of the same key up to the row (``inclusive``)
+    or strictly before it, in ``order``. ``order`` must make rows of one key distinct (end it with
+    a unique id). Nulls are ignored; a sum over no values is 0, a max or min over none is null.
     """
-    keys, order, sums = list(keys), list(order), list(sums)
+    keys, order = list(keys), list(order)
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
@@ -35,34 +45,43 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     # Per chunk and key totals: at most (chunks + keys) rows, from a partial aggregate.
     totals = ranged.groupBy("_chunk", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
+        *[_AGGS[fn](F.col(c)).alias(f"_t_{out}") for out, (fn, c) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (totals
-               .select("_chunk", *keys, F.sum("_n").over(before).alias("_off_n"),
-                       *[F.sum(f"_s_{c}").over(before).alias(f"_off_{c}") for c in sums])
-               .where(F.col("_off_n").isNotNull()))
+               .select("_chunk", *keys, F.count(F.lit(1)).over(before).alias("_prev_chunks"),
+                       *[_AGGS[fn](F.col(f"_t_{out}")).over(before).alias(f"_off_{out}")
+                         for out, (fn, _) in aggs.items()])
+               .where(F.col("_prev_chunks") > 0))
 
-    upto = (Window.partitionBy("_chunk", *keys).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", F.count(F.lit(1)).over(upto).alias("_ln"),
-                          *[F.sum(c).over(upto).alias(f"_ls_{c}") for c in sums])
+    end = Window.currentRow if inclusive else -1
+    upto = Window.partitionBy("_chunk", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = ranged.select("*", *[_AGGS[fn](F.col(c)).over(upto).alias(f"_l_{out}")
+                                 for out, (fn, c) in aggs.items()])
 
     # Distinct names on the offset side keep the join free of self-join ambiguity.
     renamed = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(["_chunk"] + keys)],
-                             "_off_n", *[f"_off_{c}" for c in sums])
+                             *[f"_off_{out}" for out in aggs])
     cond = None
     for i, c in enumerate(["_chunk"] + keys):
         term = F.col(c).eqNullSafe(F.col(f"_o{i}"))
         cond = term if cond is None else cond & term
     joined = local.join(F.broadcast(renamed), cond, "left")
     out_cols = [F.col(c) for c in df.columns]
-    out_cols.append((F.coalesce(F.col("_off_n"), F.lit(0)) + F.col("_ln")).alias(count_name))
-    for c in sums:
-        out_cols.append((F.coalesce(F.col(f"_off_{c}"), F.lit(0)) + F.col(f"_ls_{c}"))
-                        .alias(f"{sum_prefix}{c}"))
+    for out, (fn, _) in aggs.items():
+        out_cols.append(_combine(fn, F.col(f"_off_{out}"), F.col(f"_l_{out}")).alias(out))
     return joined.select(*out_cols)
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   sums: Sequence[str] = (), count_name: str = "run_count",
+                   sum_prefix: str = "run_", chunks: int | None = None) -> DataFrame:
+    """Add ``run_count`` (1-based position of the row in its key) and ``run_<c>`` running sums."""
+    counted = df.withColumn("_one", F.lit(1).cast("bigint"))
+    aggs = {count_name: ("sum", "_one")}
+    aggs.update({f"{sum_prefix}{c}": ("sum", c) for c in sums})
+    return prefix_scan(counted, keys, order, aggs, inclusive=True, chunks=chunks).drop("_one")
+
+
 def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
               value: str, chunks: int | None = None) -> DataFrame:
     """Rows at each key's n-th, 2n-th, ... position, with the running count and sum of ``value``.
