@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.csv import csv_fields
+
 # An integer field: optional sign and ASCII digits, with surrounding spaces.
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 
-GAME_SCHEMA = "user string, team string, score string, ts string"
 GAME_COLUMNS = ["user", "team", "score", "event_ms", "event_time"]
 
-# A quoted CSV field, with doubled quotes inside; removed before counting separators.
-_QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
-
 # Largest epoch-millisecond magnitude that still fits a microsecond timestamp.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
@@ -28,11 +26,6 @@ def integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint"))
 
 
-def csv_field_count(text: Column) -> Column:
-    """Number of comma-separated fields, counting commas outside double-quoted fields only."""
-    return F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, ""), ",", -1))
-
-
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
 
@@ -42,25 +35,26 @@ def judge_game_lines(df: DataFrame, value: str = "value") -> DataFrame:
 
     A line is accepted when it splits as CSV (comma, double quotes, doubled quote inside quotes)
     into at least four fields and fields 3 and 4 are integers. Reasons, first that applies:
-    ``empty``, ``fields`` (fewer than four), ``score``, ``time``. Fields beyond four are ignored;
-    empty user and team stay empty text.
+    ``encoding`` (no text, as for bytes that are not UTF-8), ``empty``, ``fields`` (fewer than
+    four), ``score``, ``time``. Fields beyond four are ignored; user and team are kept exactly
+    as written after unquoting, empty ones included.
     """
-    raw = F.from_csv(F.col(value), GAME_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    parsed = df.withColumn("_csv", raw)
-    score = integer_or_null(F.col("_csv.score"))
-    event_ms = integer_or_null(F.col("_csv.ts"))
-    reason = (F.when(F.col(value) == "", F.lit("empty"))
-              .when(csv_field_count(F.col(value)) < 4, F.lit("fields"))
+    parsed = df.withColumn("_f", csv_fields(F.col(value)))
+    score = integer_or_null(F.get(F.col("_f"), 2))
+    event_ms = integer_or_null(F.get(F.col("_f"), 3))
+    reason = (F.when(F.col(value).isNull(), F.lit("encoding"))
+              .when(F.col(value) == "", F.lit("empty"))
+              .when(F.size(F.col("_f")) < 4, F.lit("fields"))
               .when(score.isNull(), F.lit("score"))
               .when(event_ms.isNull(), F.lit("time")))
     return (parsed
-            .withColumn("user", F.coalesce(F.col("_csv.user"), F.lit("")))
-            .withColumn("team", F.coalesce(F.col("_csv.team"), F.lit("")))
+            .withColumn("user", F.coalesce(F.get(F.col("_f"), 0), F.lit("")))
+            .withColumn("team", F.coalesce(F.get(F.col("_f"), 1), F.lit("")))
             .withColumn("score", score)
             .withColumn("event_ms", event_ms)
             .withColumn("event_time", epoch_ms_to_timestamp(F.col("event_ms")))
             .withColumn("reject_reason", reason)
-            .drop("_csv"))
+            .drop("_f"))
 
 
 def parse_game_events(df: DataFrame, value: str = "value") -> DataFrame:

@@ -249,3 +249,208 @@ def leaderboard_triggered_job(spark: SparkSession, root: str, output: str | None
         "pane_timing", "pane_index", "total_score")
     users = _user_branch(user_panes(events, user_every))
     return _finish(spark, teams.unionByName(users), obs, "leaderboard-triggered", output)
+
+
+# Reference SQL (DuckDB) for the queries above, over the input tables registered as views.
+
+# Accepted game lines: CSV fields split by the same rule as the parser, integers checked as text.
+ACCEPTED_GAME_EVENTS_SQL = r"""
+SELECT line_id, batch_id, file_name,
+       coalesce(f[1], '') AS "user", coalesce(f[2], '') AS team,
+       score, event_ms, epoch_ms(event_ms) AS event_time
+FROM (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[3], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[3]) AS BIGINT) END AS score,
+         CASE WHEN regexp_full_match(f[4], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS event_ms
+  FROM (
+    SELECT line_id, batch_id, file_name, value,
+           list_transform(regexp_extract_all(value, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+                          lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                    THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
+    FROM game_lines
+  )
+)
+WHERE value <> '' AND len(f) >= 4 AND score IS NOT NULL AND event_ms IS NOT NULL
+"""
+
+PARSE_GAME_EVENTS_SQL = f"""
+SELECT line_id, "user", team, score, event_ms, event_time FROM ({ACCEPTED_GAME_EVENTS_SQL})
+"""
+
+PARSE_REJECT_REPORT_SQL = r"""
+WITH f AS (
+  SELECT file_name, value,
+         list_transform(regexp_extract_all(value, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+                        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                  THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
+  FROM game_lines
+), r AS (
+  SELECT file_name,
+         CASE WHEN value = '' THEN 'empty'
+              WHEN len(f) < 4 THEN 'fields'
+              WHEN NOT regexp_full_match(f[3], ' *[+-]?[0-9]+ *') OR TRY_CAST(trim(f[3]) AS BIGINT) IS NULL THEN 'score'
+              WHEN NOT regexp_full_match(f[4], ' *[+-]?[0-9]+ *') OR TRY_CAST(trim(f[4]) AS BIGINT) IS NULL THEN 'time'
+         END AS reason
+  FROM f
+), n AS (SELECT file_name, count(*) AS n_lines FROM game_lines GROUP BY file_name)
+SELECT file_name, reason, count(*) AS n_rejected, any_value(n_lines) AS n_lines
+FROM r JOIN n USING (file_name) WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+SUM_BY_TEAM_SQL = f"""
+SELECT team, CAST(sum(score) AS BIGINT) AS total_score, count(*) AS n_events
+FROM ({ACCEPTED_GAME_EVENTS_SQL}) GROUP BY team
+"""
+
+USER_TOTAL_SCORES_SQL = f"""
+SELECT "user", CAST(sum(score) AS BIGINT) AS total_score, count(*) AS n_events
+FROM ({ACCEPTED_GAME_EVENTS_SQL}) GROUP BY "user"
+"""
+
+# Fixed windows by integer arithmetic on epoch milliseconds, floor-aligned to the epoch.
+TUMBLING_SUM_30S_SQL = f"""
+SELECT team, epoch_ms(ws) AS window_start, epoch_ms(ws + 30000) AS window_end,
+       CAST(sum(score) AS BIGINT) AS total_score
+FROM (SELECT *, event_ms - ((event_ms % 30000) + 30000) % 30000 AS ws FROM ({ACCEPTED_GAME_EVENTS_SQL}))
+GROUP BY team, ws
+"""
+
+SLIDING_SUM_SQL = f"""
+SELECT "user", epoch_ms(ws) AS window_start, epoch_ms(ws + 30000) AS window_end,
+       CAST(sum(score) AS BIGINT) AS total_score, count(*) AS n_events
+FROM (
+  SELECT "user", score, event_ms - ((event_ms % 5000) + 5000) % 5000 - k * 5000 AS ws
+  FROM ({ACCEPTED_GAME_EVENTS_SQL}), range(6) t(k)
+) GROUP BY "user", ws
+"""
+
+COUNT_TRIGGERED_TOTAL_SQL = f"""
+SELECT "user", rn // 10 - 1 AS pane_index, rn AS events, CAST(run AS BIGINT) AS total_score,
+       CAST(batch_id AS INTEGER) AS emitted_batch
+FROM (
+  SELECT "user", batch_id,
+         row_number() OVER (PARTITION BY "user" ORDER BY batch_id, line_id) AS rn,
+         sum(score) OVER (PARTITION BY "user" ORDER BY batch_id, line_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM ({ACCEPTED_GAME_EVENTS_SQL})
+) WHERE rn % 10 = 0
+"""
+
+# Watermark per landing slot: greatest event time of accepted rows of strictly earlier slots,
+# plus a final slot after the input whose watermark is plus infinity.
+_WATERMARKS_CTE = f"""
+e AS ({ACCEPTED_GAME_EVENTS_SQL}),
+b AS (SELECT DISTINCT batch_id FROM game_lines),
+m AS (SELECT batch_id, max(event_ms) AS mx FROM e GROUP BY batch_id),
+w AS (SELECT b.batch_id,
+             max(m.mx) OVER (ORDER BY b.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM b LEFT JOIN m USING (batch_id)),
+wf AS (SELECT batch_id, wm FROM w UNION ALL SELECT max(batch_id) + 1, 9223372036854775807 FROM b)
+"""
+
+ASSIGN_EVENT_TIME_SQL = f"""
+WITH {_WATERMARKS_CTE}
+SELECT line_id, batch_id, event_time, epoch_ms(wm) AS watermark FROM e JOIN wf USING (batch_id)
+"""
+
+_CLASSIFIED_5M_CTE = f"""
+{_WATERMARKS_CTE},
+c AS (
+  SELECT e.*, wf.wm, ws, ws + 300000 AS we,
+         CASE WHEN wf.wm IS NULL OR wf.wm < ws + 300000 THEN 'on_time'
+              WHEN wf.wm < ws + 300000 + 600000 THEN 'late' ELSE 'dropped' END AS cls
+  FROM (SELECT *, event_ms - ((event_ms % 300000) + 300000) % 300000 AS ws FROM e) e JOIN wf USING (batch_id)
+)
+"""
+
+LATE_DATA_REPORT_SQL = f"""
+WITH {_CLASSIFIED_5M_CTE}
+SELECT epoch_ms(ws) AS window_start,
+       count(*) FILTER (WHERE cls = 'on_time') AS n_on_time,
+       count(*) FILTER (WHERE cls = 'late') AS n_late,
+       count(*) FILTER (WHERE cls = 'dropped') AS n_dropped
+FROM c GROUP BY ws
+"""
+
+ALLOWED_LATENESS_SUM_SQL = f"""
+WITH {_CLASSIFIED_5M_CTE}
+SELECT team, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end,
+       CAST(coalesce(sum(score) FILTER (WHERE cls <> 'dropped'), 0) AS BIGINT) AS total_score,
+       count(*) FILTER (WHERE cls = 'on_time') AS n_on_time,
+       count(*) FILTER (WHERE cls = 'late') AS n_late,
+       count(*) FILTER (WHERE cls = 'dropped') AS n_dropped
+FROM c GROUP BY team, ws, we
+"""
+
+_EARLY_LATE_PANES_CTE = f"""
+{_CLASSIFIED_5M_CTE},
+k AS (
+  SELECT team, ws, we, cls, batch_id,
+         row_number() OVER (PARTITION BY team, ws ORDER BY batch_id, line_id) AS rn,
+         sum(score) OVER (PARTITION BY team, ws ORDER BY batch_id, line_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM c WHERE cls <> 'dropped'
+),
+g AS (
+  SELECT team, ws, we,
+         count(*) FILTER (WHERE cls = 'on_time') AS n_on,
+         count(*) FILTER (WHERE cls = 'late') AS n_late,
+         coalesce(sum(score) FILTER (WHERE cls = 'on_time'), 0) AS s_on,
+         sum(score) AS s_all
+  FROM c WHERE cls <> 'dropped' GROUP BY team, ws, we
+),
+panes AS (
+  SELECT team, ws, we, rn // 10 - 1 AS pane_index, 'EARLY' AS pane_timing, run AS total, batch_id AS emitted
+  FROM k WHERE cls = 'on_time' AND rn % 10 = 0
+  UNION ALL
+  SELECT k.team, k.ws, k.we, g.n_on // 10 + CAST(g.n_on > 0 AS BIGINT) + (k.rn - g.n_on) // 20 - 1,
+         'LATE', k.run, k.batch_id
+  FROM k JOIN g USING (team, ws) WHERE k.cls = 'late' AND (k.rn - g.n_on) % 20 = 0
+  UNION ALL
+  SELECT team, ws, we, n_on // 10, 'ON_TIME', s_on,
+         (SELECT min(batch_id) FROM wf WHERE coalesce(wf.wm, -9223372036854775808) >= g.we)
+  FROM g WHERE n_on > 0
+  UNION ALL
+  SELECT team, ws, we, n_on // 10 + CAST(n_on > 0 AS BIGINT) + n_late // 20, 'LATE', s_all,
+         (SELECT min(batch_id) FROM wf WHERE coalesce(wf.wm, -9223372036854775808) >= g.we + 600000)
+  FROM g WHERE n_late > 0 AND n_late % 20 <> 0
+)
+"""
+
+EARLY_LATE_PANES_SQL = f"""
+WITH {_EARLY_LATE_PANES_CTE}
+SELECT team, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, CAST(pane_index AS BIGINT) AS pane_index,
+       pane_timing, CAST(total AS BIGINT) AS total_score, CAST(emitted AS INTEGER) AS emitted_batch
+FROM panes
+"""
+
+_USER_PANES_SQL = f"""
+SELECT 'user' AS branch, "user" AS key, CAST(NULL AS TIMESTAMP) AS window_start, CAST(NULL AS TIMESTAMP) AS window_end,
+       CAST(NULL AS VARCHAR) AS pane_timing, rn // {{n}} - 1 AS pane_index, CAST(run AS BIGINT) AS total_score
+FROM (
+  SELECT "user",
+         row_number() OVER (PARTITION BY "user" ORDER BY batch_id, line_id) AS rn,
+         sum(score) OVER (PARTITION BY "user" ORDER BY batch_id, line_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM ({ACCEPTED_GAME_EVENTS_SQL})
+) WHERE rn % {{n}} = 0
+"""
+
+_TEAM_30S_BRANCH_SQL = f"""
+SELECT 'team' AS branch, team AS key, window_start, window_end, CAST(NULL AS VARCHAR) AS pane_timing,
+       CAST(0 AS BIGINT) AS pane_index, total_score
+FROM ({TUMBLING_SUM_30S_SQL})
+"""
+
+LEADERBOARD_PLAIN_SQL = _TEAM_30S_BRANCH_SQL + " UNION ALL " + _USER_PANES_SQL.format(n=10000)
+
+LEADERBOARD_SLIDING_SQL = _TEAM_30S_BRANCH_SQL + f"""
+UNION ALL
+SELECT 'user', "user", window_start, window_end, CAST(NULL AS VARCHAR), CAST(0 AS BIGINT), total_score
+FROM ({SLIDING_SUM_SQL})
+"""
+
+LEADERBOARD_TRIGGERED_SQL = f"""
+WITH {_EARLY_LATE_PANES_CTE}
+SELECT 'team' AS branch, team AS key, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, pane_timing,
+       CAST(pane_index AS BIGINT) AS pane_index, CAST(total AS BIGINT) AS total_score
+FROM panes
+UNION ALL
+""" + _USER_PANES_SQL.format(n=10)
