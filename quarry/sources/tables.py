@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; Spark prunes columns and pushes filters into the scan.
+
+    A table stored as fewer splits than the session has cores (one small file, one row group)
+    would run all per-row work before the first shuffle in a few tasks; with ``spread`` such a
+    scan is redistributed round-robin over all cores. Large inputs already have many splits and
+    are left as they are.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
