@@ -9,6 +9,11 @@ table of chunk totals gives every chunk the combined value of the chunks before
 Only a key that crosses a chunk boundary needs an offset, and each boundary is crossed by at most
 one key, so the offset table has fewer rows than there are chunks. That bound is what makes its
 broadcast safe at any data size.
+
+The range bounds come from a sample of the shuffle input, whose row order is not fixed after an
+earlier shuffle; two evaluations of the same range partitioning can therefore cut the chunks at
+different rows. The chunked rows are written once under the checkpoint root, and both the chunk
+totals and the local scans read that one copy (which also survives a lost executor).
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -40,8 +47,8 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order = list(keys), list(order)
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
-              .withColumn("_chunk", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
+                         .withColumn("_chunk", F.spark_partition_id()), "prefix-chunks")
 
     # Per chunk and key totals: at most (chunks + keys) rows, from a partial aggregate.
     totals = ranged.groupBy("_chunk", *keys).agg(

@@ -1,0 +1,61 @@
+"""Count triggers on streams: a key's accumulating total after every N of its events.
+
+Spark triggers a whole query by time, never one key by count, so the trigger lives in per-key
+state: ``applyInPandasWithState`` keeps a count and a sum per key and emits one pane row each time
+the count reaches a multiple of N. Panes are immutable, so the query runs in append mode and any
+file or table sink takes it. Within a micro-batch a key's rows are put in arrival order by the
+``order`` columns, so the panes equal those of the batch form over the same arrival order.
+
+The state is two numbers per key, whatever the key's volume; the rows of one key in one
+micro-batch meet in one task, and the source's per-trigger limit bounds that work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "events LONG, total LONG"
+
+
+def _pane_function(key_names: list[str], order: list[str], value: str, n: int):
+    def emit(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        if order:
+            rows = rows.sort_values(order, kind="stable", ignore_index=True)
+        seen, total = state.get if state.exists else (0, 0)
+        counts = seen + np.arange(1, len(rows) + 1, dtype=np.int64)
+        totals = total + np.cumsum(rows[value].fillna(0).to_numpy(dtype=np.int64))
+        fire = counts % n == 0
+        state.update((int(counts[-1]), int(totals[-1])))
+        if fire.any():
+            out = {name: [k] * int(fire.sum()) for name, k in zip(key_names, key)}
+            out["pane_index"] = counts[fire] // n - 1
+            out["events"] = counts[fire]
+            out["total_score"] = totals[fire]
+            yield pd.DataFrame(out)
+
+    return emit
+
+
+def count_triggered_stream(events: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
+                           value: str = "score") -> DataFrame:
+    """Stream of panes: keys, pane_index, events, total_score, at each key's n-th, 2n-th ... event.
+
+    ``order`` columns (unique within a key) fix the arrival order inside a micro-batch; across
+    micro-batches the arrival order is the micro-batch order. A last partial group gives no pane.
+    """
+    if n <= 0:
+        raise ValueError("n must be positive")
+    keys, order = list(keys), list(order)
+    key_types = {f.name: f.dataType.simpleString() for f in events.schema.fields}
+    out_schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys]
+                           + ["pane_index LONG", "events LONG", "total_score LONG"])
+    return (events.select(*keys, *[c for c in order if c not in keys], value)
+            .groupBy(*keys)
+            .applyInPandasWithState(_pane_function(keys, order, value, n), out_schema, STATE_SCHEMA,
+                                    "Append", GroupStateTimeout.NoTimeout))
