@@ -10,6 +10,7 @@ steps reach the best held-out loss on these measurements, and many more overfit.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -177,3 +178,35 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def predict_remote(df: DataFrame, make_transport: Callable[[], Callable[[list[str]], list[str]]],
+                   features: Sequence[str] = FEATURES, batch_size: int = 50) -> DataFrame:
+    """Score each row at a remote endpoint: the input with ``reply``, the reply's first record.
+
+    Each row is sent as a JSON array holding its feature record; the endpoint answers each with a
+    JSON array of records, and the first of them (as JSON text) is kept, or null for an empty
+    reply. ``make_transport`` runs once per task and returns a function that sends a list of
+    request bodies and returns their reply bodies in order; requests go out ``batch_size`` at a
+    time, so one connection serves a whole partition.
+    """
+    request = F.concat(F.lit("["), F.to_json(F.struct(*[F.col(c) for c in features])), F.lit("]"))
+    keyed = df.withColumn("_request", request)
+    schema = T.StructType(keyed.schema.fields + [T.StructField("reply", T.StringType())])
+
+    def first_record(body: str | None) -> str | None:
+        if body is None:
+            return None
+        records = json.loads(body)
+        return json.dumps(records[0], separators=(",", ":")) if records else None
+
+    def run(parts):
+        send = make_transport()
+        for part in parts:
+            bodies = part["_request"].tolist()
+            replies: list[str | None] = []
+            for start in range(0, len(bodies), batch_size):
+                replies.extend(send(bodies[start:start + batch_size]))
+            yield part.assign(reply=[first_record(r) for r in replies])
+
+    return keyed.mapInPandas(run, schema).drop("_request")

@@ -7,6 +7,8 @@ Tables are external Parquet tables at a given location, so they live on shared s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DECLARED_TYPES = {"STRING": "STRING", "INTEGER": "BIGINT", "INT64": "BIGINT", "FLOAT": "DOUBLE",
                   "FLOAT64": "DOUBLE", "BOOLEAN": "BOOLEAN", "TIMESTAMP": "TIMESTAMP"}
@@ -26,3 +28,20 @@ def append_to_table(df: DataFrame, name: str) -> None:
     """Append rows by column position, in the table's declared column order."""
     table = df.sparkSession.table(f"`{name}`")
     df.select(*table.columns).write.insertInto(f"`{name}`")
+
+
+def project_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Exactly the declared columns, by name and in declared order, cast to the declared types.
+
+    Wider inputs lose their extra columns; a declared column the input lacks raises.
+    """
+    fields = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).fields
+    missing = [f.name for f in fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the declared schema: {missing}")
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields])
+
+
+def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """The input without ``names`` (a label before scoring, an id before export)."""
+    return df.drop(*names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.messages import encode_utf8
-from quarry.sources.catalog import create_table
+from quarry.sources.catalog import create_table, project_to_schema
 
 
 def _start(writer, available_now: bool, processing_time: str | None):
@@ -78,8 +78,7 @@ def sink_stream_table(df: DataFrame, table: str, columns: str, location: str, ch
     """
     spark: SparkSession = df.sparkSession
     create_table(spark, table, columns, location)
-    schema = spark.table(table).schema
-    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    out = project_to_schema(df, spark.table(table).schema)
     writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = _start(writer, available_now, processing_time)
     return writer.toTable(table)
