@@ -41,6 +41,19 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return ps.parse_game_events(_lines(spark, root))
 
 
+EVENT_COLUMNS = ["line_id", "batch_id", "user", "team", "score", "event_ms", "event_time"]
+
+
+def _stored_events(spark: SparkSession, root: str, name: str, events: DataFrame | None = None) -> DataFrame:
+    """Accepted events parsed once and written under the checkpoint root.
+
+    Jobs that pass over the events several times (watermarks, lateness lookups, prefix scans)
+    read this copy instead of parsing the raw lines again in every pass.
+    """
+    source = events if events is not None else _events(spark, root)
+    return materialize(source.select(*EVENT_COLUMNS), name)
+
+
 def parse_game_events(spark: SparkSession, root: str) -> DataFrame:
     """Accepted game lines: line_id, user, team, score, event_ms, event_time."""
     return _events(spark, root).select("line_id", *ps.GAME_COLUMNS)
@@ -105,7 +118,7 @@ def _watermarks(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted line with its event time and the watermark of its micro-batch on arrival."""
-    events = _events(spark, root)
+    events = _stored_events(spark, root, "game-events")
     wm = _watermarks(spark, root, events)
     return (lt.with_watermark(events, wm, "batch_id")
             .select("line_id", "batch_id", "event_time",
@@ -138,14 +151,14 @@ def team_panes(events: DataFrame, wm: DataFrame, size_ms: int, lateness_ms: int,
 def early_late_panes(spark: SparkSession, root: str, size_ms: int = FIVE_MINUTES_MS,
                      lateness_ms: int = TEN_MINUTES_MS) -> DataFrame:
     """Team panes per five-minute window: every 10 on-time rows, at the watermark, every 20 late rows."""
-    events = _events(spark, root)
+    events = _stored_events(spark, root, "game-events")
     wm = _watermarks(spark, root, events)
     return team_panes(events, wm, size_ms, lateness_ms).withColumn(
         "emitted_batch", F.col("emitted_batch").cast("int"))
 
 
 def _classified(spark: SparkSession, root: str, size_ms: int, lateness_ms: int) -> DataFrame:
-    events = _events(spark, root)
+    events = _stored_events(spark, root, "game-events")
     wm = _watermarks(spark, root, events)
     return lt.classify_lateness(events, wm, size_ms, lateness_ms, "batch_id", "event_ms")
 
@@ -240,9 +253,10 @@ def leaderboard_triggered_job(spark: SparkSession, root: str, output: str | None
     """Team panes per five-minute window with early and late firings; user totals every ten events.
 
     This is the bounded form of the stream: each landing slot is one micro-batch. The streaming
-    form, with state kept across restarts, is ``quarry.streaming.leaderboard``.
+    form, with state kept across restarts, is ``quarry.streaming.jobs.leaderboard_stream``.
     """
-    events, obs = _observed_events(spark, root, "leaderboard_triggered")
+    observed, obs = _observed_events(spark, root, "leaderboard_triggered")
+    events = _stored_events(spark, root, "leaderboard-triggered-events", observed)
     wm = lt.batch_watermarks(_lines(spark, root), events, "batch_id", "event_ms")
     teams = team_panes(events, wm, size_ms, lateness_ms).select(
         F.lit("team").alias("branch"), F.col("team").alias("key"), "window_start", "window_end",
@@ -264,7 +278,7 @@ FROM (
          CASE WHEN regexp_full_match(f[4], ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS event_ms
   FROM (
     SELECT line_id, batch_id, file_name, value,
-           list_transform(regexp_extract_all(value, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+           list_transform(regexp_extract_all(',' || value, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
                           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                     THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
     FROM game_lines
@@ -280,7 +294,7 @@ SELECT line_id, "user", team, score, event_ms, event_time FROM ({ACCEPTED_GAME_E
 PARSE_REJECT_REPORT_SQL = r"""
 WITH f AS (
   SELECT file_name, value,
-         list_transform(regexp_extract_all(value, '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || value, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
                         lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                   THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f
   FROM game_lines

@@ -33,10 +33,21 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return msg.decode_messages(_messages(spark, root, "game_messages")).select("message_id", "valid", "text")
 
 
-def game_message_events(spark: SparkSession, root: str):
-    """(accepted game events, all distinct message lines) with batch = publish minute."""
+MESSAGE_EVENT_COLUMNS = ["message_id", "publish_time", "batch", "user", "team", "score", "event_ms", "event_time"]
+
+
+def game_message_events(spark: SparkSession, root: str, store: str | None = None):
+    """(accepted game events, all distinct message lines) with batch = publish minute.
+
+    With ``store``, the distinct lines and the parsed events are each written once under the
+    checkpoint root, so that jobs passing over them several times deduplicate and parse once.
+    """
     lines = msg.message_lines(_messages(spark, root, "game_messages"))
-    return ps.parse_game_events(lines), lines
+    if store is None:
+        return ps.parse_game_events(lines), lines
+    lines = materialize(lines, f"{store}-lines")
+    events = materialize(ps.parse_game_events(lines).select(*MESSAGE_EVENT_COLUMNS), f"{store}-events")
+    return events, lines
 
 
 def _user_branch(events: DataFrame, n: int) -> DataFrame:
@@ -58,7 +69,7 @@ def on_time_window_sums(events: DataFrame, wm: DataFrame, size_ms: int) -> DataF
 def leaderboard_topic_job(spark: SparkSession, root: str, window_ms: int = 5_000,
                           user_every: int = 10) -> DataFrame:
     """Team sums per five-second window on time and user totals every ten events, as messages."""
-    events, lines = game_message_events(spark, root)
+    events, lines = game_message_events(spark, root, store="leaderboard-topic")
     wm = lt.batch_watermarks(lines, events, "batch", "event_ms")
     teams = on_time_window_sums(events, wm, window_ms).select(
         F.lit("team").alias("branch"), F.col("team").alias("key"),
@@ -76,7 +87,7 @@ def leaderboard_tables_job(spark: SparkSession, root: str, name: str | None = No
     Every pane is appended to ``<name>_teams`` (team, total_score, window_start, processing_time)
     or ``<name>_users`` (user, total_score), created with that schema when absent.
     """
-    events, lines = game_message_events(spark, root)
+    events, lines = game_message_events(spark, root, store="leaderboard-tables")
     wm = lt.batch_watermarks(lines, events, "batch", "event_ms")
     now = format_timestamp(F.current_timestamp())
     teams = team_panes(events, wm, size_ms, lateness_ms, batch="batch", order=ARRIVAL).select(

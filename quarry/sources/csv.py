@@ -12,14 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: a quoted field, or plain text up to a comma.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One CSV field after its leading comma: a quoted field, or plain text up to the next comma. The
+# line is matched with a comma put in front, so every field, empty ones included, starts a match.
+_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def csv_fields(text: Column | str) -> Column:
-    """The CSV fields of a line as an array of text, unquoted, empty fields kept as ''."""
+    """The CSV fields of a line as an array of text, unquoted, empty fields kept as ''.
+
+    A line without any double quote is split on commas directly, which gives the same fields
+    for a fraction of the cost; only quoted lines take the full field pattern.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    raw = F.regexp_extract_all(c, F.lit(_FIELD), 1)
+    plain = F.split(c, ",", -1)
+    return F.when(F.instr(c, '"') == 0, plain).otherwise(_quoted_fields(c))
+
+
+def _quoted_fields(c: Column) -> Column:
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
