@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.numeric import DECIMAL_TEXT, decimal_or_null
+from quarry.session import materialize
 
 # The eight measurement features, in their documented order, and the label column.
 FEATURES = ["ntp", "pgc", "dbp", "tsft", "si", "bmi", "dpf", "age"]
@@ -100,9 +101,14 @@ def mlp_pipeline(features: Sequence[str] = FEATURES, label: str = "label", seed:
 
 def train_mlp(df: DataFrame, model: str = "mlp", features: Sequence[str] = FEATURES,
               label: str = "label", seed: int = 7, max_iter: int = 30) -> PipelineModel:
-    """Fit the classifier on labelled rows; any model name but ``mlp`` is rejected."""
+    """Fit the classifier on labelled rows; any model name but ``mlp`` is rejected.
+
+    The optimizer passes over the rows once per iteration, so the feature rows are written once
+    under the checkpoint root first; the iterations read that copy instead of re-deriving the rows
+    from their source text each time.
+    """
     check_model_name(model)
-    data = df.select(*features, F.col(label).cast("double").alias("label"))
+    data = materialize(df.select(*features, F.col(label).cast("double").alias("label")), "training-rows")
     return mlp_pipeline(features, "label", seed, max_iter).fit(data)
 
 
