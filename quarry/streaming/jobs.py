@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.formatting import format_pair, format_timestamp
+from quarry.functions.formatting import format_pair
 from quarry.functions.messages import decode_utf8, strip_newline
 from quarry.operators import parse as ps
+from quarry.operators.windows import window_metadata
 from quarry.sources.text import relative_name
 from quarry.streaming import sinks, sources
 from quarry.streaming.triggers import count_triggered_stream
@@ -129,8 +130,7 @@ def team_panes_to_table(spark: SparkSession, messages_folder: str, table: str, l
     """Append team sums per window, accepting rows up to ``lateness`` behind, to ``table``."""
     events = game_events_from_messages(_distinct_message_stream(spark, messages_folder))
     sums = team_window_sums(events, size, delay=lateness)
-    rows = sums.select("team", "total_score", format_timestamp("window_start").alias("window_start"),
-                       format_timestamp(F.current_timestamp()).alias("processing_time"))
+    rows = window_metadata(sums)
     sinks.run_to_end(sinks.sink_stream_table(rows, table, TEAM_TABLE_COLUMNS, location, checkpoint))
     return spark.table(table)
 
