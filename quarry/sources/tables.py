@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
@@ -10,12 +13,15 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
 
     A table stored as fewer splits than the session has cores (one small file, one row group)
     would run all per-row work before the first shuffle in a few tasks; with ``spread`` such a
-    scan is redistributed round-robin over all cores. Large inputs already have many splits and
-    are left as they are.
+    scan is redistributed round-robin over all cores. The spread rows pass a row-count metric
+    (``rows_read_<name>_...``); Catalyst does not push filters below it, so parsing and filtering
+    run after the spread instead of being pulled back into the few scan tasks. Large inputs
+    already have many splits and are left as they are.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores).observe(f"rows_read_{name}_{uuid.uuid4().hex[:12]}",
+                                               F.count(F.lit(1)).alias("rows"))
     return df
