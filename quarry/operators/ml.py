@@ -32,7 +32,7 @@ HIDDEN_LAYERS = [12, 8]
 MODEL_NAMES = ("mlp",)
 CLIP = 1e-7
 
-# The fixed reference predictor: p = sigmoid(0.03 pgc + 0.08 bmi + 1.0 dpf + 0.02 age - 7.8).
+# The fixed baseline predictor: p = sigmoid(0.03 pgc + 0.08 bmi + 1.0 dpf + 0.02 age - 7.8).
 FIXED_WEIGHTS = {"pgc": 0.03, "bmi": 0.08, "dpf": 1.0, "age": 0.02}
 FIXED_BIAS = -7.8
 
@@ -137,7 +137,7 @@ def evaluate(scored: DataFrame, label: str = "label", probability: str = "probab
 
 
 def fixed_probability(features: dict[str, Column] | None = None) -> Column:
-    """The fixed reference predictor as a column expression."""
+    """The fixed baseline predictor as a column expression."""
     cols = features or {n: F.col(n) for n in FIXED_WEIGHTS}
     z = F.lit(FIXED_BIAS)
     for name, w in FIXED_WEIGHTS.items():

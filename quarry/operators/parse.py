@@ -30,7 +30,7 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
     return F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
-def judge_game_lines(df: DataFrame, value: str = "value") -> DataFrame:
+def check_game_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add user, team, score, event_ms, event_time and reject_reason to every row.
 
     A line is accepted when it splits as CSV (comma, double quotes, doubled quote inside quotes)
@@ -59,13 +59,13 @@ def judge_game_lines(df: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_game_events(df: DataFrame, value: str = "value") -> DataFrame:
     """Accepted game lines: the input columns plus user, team, score, event_ms, event_time."""
-    return judge_game_lines(df, value).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return check_game_lines(df, value).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def game_rejects(df: DataFrame, value: str = "value") -> DataFrame:
     """Rejected game lines with their reason; the parsed columns are dropped."""
-    judged = judge_game_lines(df, value)
-    return judged.where(F.col("reject_reason").isNotNull()).drop(*GAME_COLUMNS)
+    checked = check_game_lines(df, value)
+    return checked.where(F.col("reject_reason").isNotNull()).drop(*GAME_COLUMNS)
 
 
 ACTIVITY_KEYS = ["Device", "User", "Model", "gt", "Creation_Time"]
@@ -73,7 +73,7 @@ ACTIVITY_SCHEMA = "Device string, User string, Model string, gt string, Creation
 ACTIVITY_COLUMNS = ["device", "user", "model", "activity", "creation_ns", "eventtime"]
 
 
-def judge_activity_lines(df: DataFrame, value: str = "value") -> DataFrame:
+def check_activity_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add device, user, model, activity, creation_ns, eventtime and reject_reason to every row.
 
     A line is accepted when it is a JSON object holding the keys Device, User, Model, gt and
@@ -102,13 +102,13 @@ def judge_activity_lines(df: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_activity_events(df: DataFrame, value: str = "value") -> DataFrame:
     """Accepted activity lines: the input columns plus the six parsed columns."""
-    return (judge_activity_lines(df, value)
+    return (check_activity_lines(df, value)
             .where(F.col("reject_reason").isNull()).drop("reject_reason"))
 
 
 def activity_rejects(df: DataFrame, value: str = "value") -> DataFrame:
-    judged = judge_activity_lines(df, value)
-    return judged.where(F.col("reject_reason").isNotNull()).drop(*ACTIVITY_COLUMNS)
+    checked = check_activity_lines(df, value)
+    return checked.where(F.col("reject_reason").isNotNull()).drop(*ACTIVITY_COLUMNS)
 
 
 def filter_null_activity(df: DataFrame, activity: str = "activity") -> DataFrame:
@@ -116,9 +116,9 @@ def filter_null_activity(df: DataFrame, activity: str = "activity") -> DataFrame
     return df.where(F.col(activity).isNotNull() & (F.col(activity) != F.lit("null")))
 
 
-def parse_counts(judged: DataFrame, source: str) -> DataFrame:
-    """One row: source, n_lines, n_accepted, n_rejected, from a judged DataFrame."""
-    return judged.agg(
+def parse_counts(checked: DataFrame, source: str) -> DataFrame:
+    """One row: source, n_lines, n_accepted, n_rejected, from a checked DataFrame."""
+    return checked.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("reject_reason").isNull()).alias("n_accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected"),

@@ -69,9 +69,9 @@ def parse_reject_report(spark: SparkSession, root: str) -> DataFrame:
 
     One aggregation per file gives all reason counts at once; the reasons are then unpivoted.
     """
-    judged = ps.judge_game_lines(_lines(spark, root))
+    checked = ps.check_game_lines(_lines(spark, root))
     reasons = ["empty", "fields", "score", "time"]
-    per_file = judged.groupBy("file_name").agg(
+    per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count_if(F.col("reject_reason") == r).alias(f"n_{r}") for r in reasons])
     stacked = per_file.select(
@@ -183,10 +183,10 @@ def late_data_report(spark: SparkSession, root: str, size_ms: int = FIVE_MINUTES
 def _observed_events(spark: SparkSession, root: str, name: str):
     """Accepted events whose rejected lines are counted in the same pass, as job metrics."""
     obs = Observation(name)
-    judged = ps.judge_game_lines(_lines(spark, root)).observe(
+    checked = ps.check_game_lines(_lines(spark, root)).observe(
         obs, F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("n_rejected"))
-    return judged.where(F.col("reject_reason").isNull()).drop("reject_reason"), obs
+    return checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), obs
 
 
 def _team_branch(sums: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy and mean cross-entropy of the fixed reference predictor on the valid lines."""
+    """Accuracy and mean cross-entropy of the fixed baseline predictor on the valid lines."""
     rows = _valid_training(spark, root)
     p = ml.fixed_probability()
     scored = rows.select("label", p.alias("probability"),
