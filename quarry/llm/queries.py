@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import repeats, simhash
+from quarry.llm import packing, quality, repeats, simhash
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+    return table(spark, root, "documents")
+
+
+def packing_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens."""
+    return packing.pack(documents(spark, root), packing_tokenizer(), length=4096, end_id=2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and a keep-or-drop verdict for every document."""
+    return quality.judge(documents(spark, root), table(spark, root, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

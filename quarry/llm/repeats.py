@@ -40,6 +40,14 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(8 * ANCHOR_BYTES)) % np.uint64(buckets)).astype(np.int32)
 
 
+def _at_most_two(hashes: np.ndarray) -> np.ndarray:
+    """Indexes that keep two of any equal hashes: enough to tell that a hash has company."""
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    more = np.append([False, False], ranked[2:] == ranked[:-2])[:len(ranked)]
+    return np.sort(order[~more])
+
+
 def _short(hashes: np.ndarray) -> bytes:
     return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES]).tobytes()
 
@@ -109,6 +117,8 @@ def _extend(block: int, window: int, buckets: int):
             hashes, at = hashes[near], at[near]
             if not len(hashes):
                 continue
+            few = _at_most_two(hashes)
+            hashes, at = hashes[few], at[few]
             text = words.text_of()[at]
             keys, place = batch["key"].to_numpy()[text], (at - words.first[text]).astype(np.int32)
             order, runs = _runs(_bucket(hashes, buckets))
