@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, quality, repeats, simhash
+from quarry.llm import language, packing, quality, repeats, simhash, toxicity
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -20,6 +20,24 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "documents")
 
 
+def fold(folds: int):
+    """A document's fold for held-out tests, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four of five folds."""
+    docs = documents(spark, root).select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
+    return language.identify(docs, learn_from=~F.col("held_out")).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from two of three folds."""
+    scored = toxicity.score(documents(spark, root), table(spark, root, "labels"), learn_from=fold(3) != 1)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
 def packing_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
