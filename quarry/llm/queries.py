@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, packing, quality, repeats, simhash, toxicity
+from quarry.llm import decontaminate, language, packing, quality, repeats, simhash, toxicity, urls
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -38,6 +38,21 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
 
 
+#: Hosts and paths with a fixed verdict; the longest that fits a URL counts.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block for the URL of every page."""
+    pages = table(spark, root, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with each benchmark passage that it holds, replaced words allowed."""
+    return decontaminate.overlaps(documents(spark, root), table(spark, root, "benchmark"))
+
+
 def packing_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
