@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, packing, quality, repeats, simhash, toxicity, urls
+from quarry.llm import decontaminate, language, packing, quality, repeats, scoring, simhash, toxicity, urls
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -25,6 +25,12 @@ def fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from six of seven folds."""
+    return scoring.score(documents(spark, root), learn_from=fold(7) != 2).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from four of five folds."""
     docs = documents(spark, root).select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
