@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, packing, quality, repeats, scoring, simhash, toxicity, urls
+from quarry.llm import decontaminate, language, packing, quality, repeats, scoring, simhash, toxicity, urls, warc
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -54,6 +54,11 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     return urls.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing, normalising and reading archives."""
+    return warc.archive_pages(table(spark, root, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Every document with each benchmark passage that it holds, replaced words allowed."""
     return decontaminate.overlaps(documents(spark, root), table(spark, root, "benchmark"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, mix, slices
 from quarry.session import materialize
 
-CLASSES, LONE_WORDS = 64, 24
+CLASSES, LONE_WORDS = 48, 20
 BUCKET_BITS, BLOCK = 14, 256
 #: A word is frequent if it makes up at least one in so many training tokens; there are no more such words.
 FREQUENT = 1 << 20
@@ -139,7 +139,7 @@ def _log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     z = weights[features[:, 0]] + weights[-1]
     for k in range(1, features.shape[1]):
         z += weights[features[:, k]]
-    z -= z.max(axis=1, keepdims=True)
+    np.clip(z, -40, 40, out=z)
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
@@ -149,17 +149,23 @@ def _gradient_steps(weights: np.ndarray, used: np.ndarray, features: np.ndarray,
         f, y = features[a:a + STEP_TOKENS], classes[a:a + STEP_TOKENS]
         p = np.exp(_log_classes(weights, f))
         p[np.arange(len(y)), y] -= 1
-        order = np.argsort(f, axis=None, kind="stable")
-        ranked = f.ravel()[order]
-        edge = np.flatnonzero(np.diff(ranked, prepend=-1))
-        buckets, times = ranked[edge], np.diff(np.append(edge, len(ranked)))
+        place = np.zeros(len(weights), np.int64)
+        place[f] = 1
+        buckets = np.flatnonzero(place)
+        place[buckets] = np.arange(len(buckets))
+        columns = place[f].T.copy()
+        times = np.bincount(columns.ravel(), minlength=len(buckets))
         used[buckets] += times
         used[-1] += len(y)
-        weights[buckets] -= (rate / np.sqrt(used[buckets] * times)[:, None] * np.add.reduceat(p[order // f.shape[1]], edge, axis=0)).astype(np.float32)
+        # Class by class, the sums over tokens run along memory.
+        gradient = np.empty((p.shape[1], len(buckets)), np.float32)
+        for k, share in enumerate(p.T.astype(np.float64)):
+            gradient[k] = sum(np.bincount(column, share, len(buckets)) for column in columns)
+        weights[buckets] -= gradient.T * (rate / np.sqrt(used[buckets] * times))[:, None].astype(np.float32)
         weights[-1] -= rate / np.sqrt(used[-1] * len(y)) * p.sum(axis=0)
 
 
-def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
+def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, rate: float = 1.0) -> np.ndarray:
     """Class weights, a row per feature bucket and one for the bias.
 
     Every text is used once, in one of the rounds. In a round each task starts from the common weights and
