@@ -23,7 +23,7 @@ from quarry.session import materialize
 
 GROUP_PIECES = 16_384
 #: Words whose ids a worker remembers; beyond it, the memory starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -31,7 +31,8 @@ class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins across white space.
 
     The ids of a text are then those of its words, one after the other, so each distinct word is
-    tokenized once and remembered. Ids are little-endian unsigned 32-bit numbers.
+    tokenized once and remembered. The tokenizer must ignore case, but for its special tokens, which start
+    with ``<|``. Ids are little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str):
@@ -47,7 +48,7 @@ class WordTokenizer:
             self.known[word] = np.array(ids.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [t.split() for t in texts]
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         self.learn(set().union(*split))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))

@@ -56,13 +56,11 @@ def statistics(column: pa.Array) -> dict[str, np.ndarray]:
         cover[at[times[back] > 1] + shift] = True
 
     breaks = np.flatnonzero(data == 10)
-    line_start = np.sort(np.concatenate([words.offsets[:-1], breaks + 1]))
+    line_start = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
+    line_start = line_start[line_start < len(data)]
     line_text = np.searchsorted(words.offsets[1:], line_start, "right")
-    # A break that ends a text starts no line of the next one; an empty last line has no word anyway.
-    line_text = np.minimum(line_text, max(texts - 1, 0))
-    line_end = np.minimum(np.append(line_start[1:] - 1, len(data)), words.offsets[1:][line_text]) if texts else line_start
-    new_text = np.append(line_text[1:] != line_text[:-1], True) if len(line_text) else np.empty(0, bool)
-    line_end = np.where(new_text, words.offsets[1:][line_text], line_end) if texts else line_end
+    next_break = np.append(breaks, len(data))[np.searchsorted(breaks, line_start)]
+    line_end = np.minimum(next_break, words.offsets[1:][line_text])
     worded = np.searchsorted(words.start, line_end) > np.searchsorted(words.start, line_start)
     a, b, owner = line_start[worded], line_end[worded], line_text[worded]
     with np.errstate(over="ignore"):
