@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.sources.csv import csv_fields
 
 # An integer field: optional sign and ASCII digits, with surrounding spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 GAME_COLUMNS = ["user", "team", "score", "event_ms", "event_time"]
 
@@ -27,7 +27,7 @@ def integer_or_null(text: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:
-    return F.when(F.abs(ms) <= F.lit(_MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def check_game_lines(df: DataFrame, value: str = "value") -> DataFrame:

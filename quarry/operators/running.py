@@ -95,9 +95,11 @@ def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
 
     This is a count trigger over an accumulating pane: pane k (from 0) is the key's (k + 1) n-th
     row, carrying the sum over all of the key's rows up to it. A last partial group gives no row.
+    Only the keys, the order and ``value`` are shuffled and returned.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    run = running_totals(df, keys, order, sums=[value], chunks=chunks)
+    needed = df.select(*dict.fromkeys([*keys, *order, value]))
+    run = running_totals(needed, keys, order, sums=[value], chunks=chunks)
     return (run.where(F.pmod(F.col("run_count"), F.lit(n)) == 0)
             .withColumn("pane_index", F.expr(f"run_count div {int(n)}") - 1))

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.lateness import join_small
 from quarry.operators.running import prefix_scan
 
 ALL_METHODS = ("POST", "PUT", "GET", "DELETE")
@@ -49,8 +48,7 @@ class Replay:
             "table_name", "generation", F.col("request_id").alias("created_by"), "columns")
 
         puts = ev.where((F.col("method") == "PUT") & F.col("exists_before"))
-        puts = join_small(puts.drop("columns"), self.generations.drop("created_by"),
-                          ["table_name", "generation"], "inner")
+        puts = puts.drop("columns").join(self.generations.drop("created_by"), ["table_name", "generation"])
         recs = F.from_json(F.col("body"), "array<map<string, double>>")
         fits = F.forall(recs, lambda r: F.forall(F.map_keys(r), lambda k: F.array_contains(F.col("columns"), k)))
         checked = puts.withColumn("_recs", recs).withColumn("put_ok", F.col("_recs").isNotNull() & fits)
@@ -96,13 +94,12 @@ class Replay:
     def final_rows(self) -> DataFrame:
         """One row per final table row and declared column: table_name, id, column_name, value."""
         alive = self.final_generations()
-        return join_small(self.rows, alive, ["table_name", "generation"], "inner").select(
+        return self.rows.join(alive, ["table_name", "generation"]).select(
             "table_name", "id", "column_name", "value")
 
     def final_columns(self) -> DataFrame:
         """Declared columns of each existing table: table_name, columns."""
-        return join_small(self.generations, self.final_generations(), ["table_name", "generation"], "inner") \
-            .select("table_name", "columns")
+        return self.generations.join(self.final_generations(), ["table_name", "generation"]).select("table_name", "columns")
 
     def created_catalog(self) -> DataFrame:
         """One row per created table and column: table_name, position, column_name, data_type."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.formatting import format_pair
 from quarry.operators import aggregates as agg
 from quarry.session import fresh_path, materialize
 from quarry.sources.jsonio import read_json_lines, sink_json_records
@@ -53,7 +52,3 @@ def sink_json_records_roundtrip(spark: SparkSession, root: str, output: str | No
     schema = "row_id bigint, " + ", ".join(f"{c} string" for c in FAN_COLUMNS[1:])
     back = read_json_lines(spark, path, schema)
     return back.select(*FAN_COLUMNS, F.col("n_keys").cast("int"))
-
-
-def club_lines(df: DataFrame) -> DataFrame:
-    return df.select(format_pair("club", "n_names").alias("line"))

@@ -230,7 +230,8 @@ def _finish(spark: SparkSession, result: DataFrame, obs: Observation, name: str,
 def leaderboard_plain_job(spark: SparkSession, root: str, output: str | None = None,
                           window_seconds: int = 30, user_every: int = 10_000) -> DataFrame:
     """Team totals per 30-second window and user running totals every 10,000 events."""
-    events, obs = _observed_events(spark, root, "leaderboard_plain")
+    observed, obs = _observed_events(spark, root, "leaderboard_plain")
+    events = _stored_events(spark, root, "leaderboard-plain-events", observed)
     teams = _team_branch(win.tumbling_sum(events, "team", "event_time", win.seconds(window_seconds)))
     users = _user_branch(user_panes(events, user_every))
     return _finish(spark, teams.unionByName(users), obs, "leaderboard-plain", output)
@@ -238,7 +239,8 @@ def leaderboard_plain_job(spark: SparkSession, root: str, output: str | None = N
 
 def leaderboard_sliding_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Team totals per 30-second window and user totals per 30-second window every five seconds."""
-    events, obs = _observed_events(spark, root, "leaderboard_sliding")
+    observed, obs = _observed_events(spark, root, "leaderboard_sliding")
+    events = _stored_events(spark, root, "leaderboard-sliding-events", observed)
     teams = _team_branch(win.tumbling_sum(events, "team", "event_time", "30 seconds"))
     users = win.sliding_sum(events, "user", "event_time", "30 seconds", "5 seconds")
     users = users.select(F.lit("user").alias("branch"), F.col("user").alias("key"), "window_start",

@@ -6,7 +6,7 @@ service. Restarting a job with the same checkpoint resumes after the last commit
 no input file is read twice or skipped, and no output row is lost or written twice.
 
 Topics carry redelivered messages. ``distinct_messages_job`` removes them once, as its own query
-keyed on the publish time; the leaderboard branches then read its output, so each of them carries
+that compares with all messages copied before; the leaderboard branches then read its output, so each of them carries
 a single event-time watermark, the one its windows are defined by.
 """
 
@@ -42,7 +42,7 @@ def ingest_text_files(spark: SparkSession, folder: str, output: str, checkpoint:
 
 
 def distinct_messages_job(spark: SparkSession, topic: sources.Topic, output: str, checkpoint_root: str,
-                          subscription: str | None = None, dedupe_delay: str = "10 minutes") -> DataFrame:
+                          subscription: str | None = None) -> DataFrame:
     """Copy the topic's messages since the subscription's position to ``output``, each id once.
 
     The subscription (or, without one, the topic's own reader) names the checkpoint, so a run
@@ -50,8 +50,7 @@ def distinct_messages_job(spark: SparkSession, topic: sources.Topic, output: str
     so far: message_id, publish_time, data.
     """
     position = sources.subscription_position(checkpoint_root, topic, subscription)
-    messages = sources.stream_topic(spark, topic, dedupe_delay)
-    sinks.run_to_end(sinks.sink_stream_files(messages, output, position))
+    sinks.run_to_end(sinks.copy_once(sources.stream_topic(spark, topic), output, position))
     return spark.read.parquet(output)
 
 

@@ -53,6 +53,28 @@ def sink_stream_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "par
     return _start(writer, available_now, processing_time).start(path)
 
 
+def copy_once(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+              processing_time: str | None = None) -> StreamingQuery:
+    """Append each message to the Parquet folder ``path`` unless it is there already.
+
+    A repeat is known by its id and publish time, however late it comes, and a first delivery is never
+    dropped. The same comparison makes a retried micro-batch write only what is still missing. Only copies
+    published since the oldest message of the micro-batch are compared.
+    """
+    spark, schema = messages.sparkSession, messages.schema
+    key = ["message_id", "publish_time"]
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+    def copy(batch: DataFrame, _: int) -> None:
+        oldest = batch.agg(F.min("publish_time")).first()[0]
+        if oldest is not None:
+            known = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("publish_time") >= F.lit(oldest)).select(*key)
+            batch.dropDuplicates(key).join(known, key, "left_anti").select(*schema.names).write.mode("append").parquet(path)
+
+    writer = messages.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time).start()
+
+
 def sink_stream_topic(df: DataFrame, topic_path: str, checkpoint: str, text: str,
                       keep: tuple[str, ...] = (), fmt: str = "parquet", available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:

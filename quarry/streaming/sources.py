@@ -50,19 +50,15 @@ def subscription_position(checkpoint_root: str, topic: Topic, subscription: str
     return f"{checkpoint_root}/topics/{name}"
 
 
-def stream_topic(spark: SparkSession, topic: Topic, dedupe_delay: str = "10 minutes") -> DataFrame:
-    """Distinct messages of ``topic`` as a stream: message_id, publish_time, data (bytes untouched).
+def stream_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+    """All deliveries of ``topic`` as a stream: message_id, publish_time, data (bytes untouched).
 
-    A redelivered message repeats its id, publish time and bytes, so it is dropped by a
-    deduplication on (message_id, publish_time) whose state expires ``dedupe_delay`` after the
-    newest publish time seen; the state stays bounded however long the stream runs.
+    A redelivered message repeats its id, publish time and bytes; ``sinks.copy_once`` drops repeats.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(topic.fmt)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(topic.max_files_per_trigger))
-    messages = reader.load(topic.path).select("message_id", "publish_time", "data")
-    return (messages.withWatermark("publish_time", dedupe_delay)
-            .dropDuplicates(["message_id", "publish_time"]))
+    return reader.load(topic.path).select("message_id", "publish_time", "data")
 
 
 def kafka_messages(raw: DataFrame) -> DataFrame:
