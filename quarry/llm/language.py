@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.llm.chars import Characters
+from quarry.llm.sample import bounded_sample
 from quarry.llm.words import slices
 
 SIZES, BITS = (1, 2, 3), 16
@@ -104,8 +105,8 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 3, alpha: float = 0
 
 
 def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``max_rows`` rows that have a text and a ``lang``, chosen by a hash of the text."""
-    rows = docs.select("text", "lang").dropna().orderBy(F.xxhash64("text"), "lang").limit(max_rows).toPandas()
+    """Fit on at most ``max_rows`` different texts that have a ``lang``, chosen by a hash of the text."""
+    rows = bounded_sample(docs.select("text", "lang").dropna(), "text", max_rows).toPandas().sort_values("text")
     return fit(pa.array(rows["text"], pa.string()), rows["lang"].tolist())
 
 

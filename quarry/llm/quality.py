@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import boosting
+from quarry.llm.sample import bounded_sample
 from quarry.llm.words import BYTE_CODES, Words, _BYTE_POWERS, mix, slices
 from quarry.session import materialize
 
@@ -103,7 +104,7 @@ def train(counted: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS)
     Rows without an id or a label are left out; without both classes, the trees favour what there is.
     """
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).dropna()
-    rows = counted.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toPandas()
+    rows = bounded_sample(counted.join(marked, "doc_id"), "doc_id", max_rows).toPandas().sort_values("doc_id")
     return boosting.fit(features({c: rows[c].to_numpy() for c in COUNTS}), rows["quality"].to_numpy(float), list(FEATURES.values()))
 
 

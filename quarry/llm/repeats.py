@@ -206,8 +206,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     All rows stay, texts that lose every word as empty ones; a null text stays null.
     """
     cut = without_repeats(docs, "text", window).select(F.col("key").alias("_text_key"), F.col("kept").alias("_kept"))
-    text = F.when(F.col("text").isNotNull(), F.col("_kept"))
-    out = docs.withColumn("_text_key", text_key("text")).join(cut, "_text_key").withColumn("text", text)
+    # The new text takes the old one's place, which is not shuffled along.
+    rest = docs.withColumn("_text_key", text_key("text")).withColumn("_null", F.col("text").isNull()).drop("text")
+    out = rest.join(cut, "_text_key").withColumn("text", F.when(~F.col("_null"), F.col("_kept")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

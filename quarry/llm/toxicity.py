@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.chars import Characters
+from quarry.llm.sample import bounded_sample
 from quarry.llm.words import slices
 
 SIZES, BITS = (3, 4, 5), 17
@@ -135,8 +136,11 @@ def fit(texts: pa.Array, y: np.ndarray, size: int = 8, rounds: int = 5, epochs:
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, half of them toxic if there are enough."""
     marked = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna().join(marked, "doc_id")
-    halves = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "text").limit(max_rows // 2).toPandas() for k in (0, 1)]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    known = texts.select("doc_id").join(marked, "doc_id")
+    # The chosen ids are few enough to send to every task, so no text is shuffled to find the labelled ones.
+    chosen = [F.broadcast(bounded_sample(known.where(F.col("toxic") == k), "doc_id", max_rows // 2)) for k in (0, 1)]
+    halves = [texts.join(ids, "doc_id").dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id") for ids in chosen]
     texts = [t for half in halves for t in half["text"]]
     return fit(pa.array(texts, pa.string()), np.repeat([0.0, 1.0], [len(h) for h in halves]))
 
