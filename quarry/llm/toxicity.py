@@ -22,7 +22,7 @@ from quarry.llm.words import slices
 SIZES, BITS = (3, 4, 5), 17
 #: Words in a passage.
 PASSAGE = 4
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 1_200
 
 
 class Passages:
@@ -47,7 +47,7 @@ class Passages:
             at = np.flatnonzero(inner)
             grams.append(codes[at])
             # The second position of an n-gram is always inside its word.
-            passages.append(passage_of_word[word[at] - 1])
+            passages.append(passage_of_word[word[at] - 1].astype(np.int32))
         self.grams, self.passage = np.concatenate(grams), np.concatenate(passages)
 
     def averages(self, value: np.ndarray) -> np.ndarray:
@@ -103,6 +103,7 @@ def fit(texts: pa.Array, y: np.ndarray, size: int = 8, rounds: int = 5, epochs:
     df = [np.bincount(in_text[toxic == k] & ((1 << BITS) - 1), minlength=1 << BITS) for k in (False, True)]
     value = np.log((df[1] + 0.5) / (y.sum() + 1)) - np.log((df[0] + 0.5) / ((1 - y).sum() + 1))
     value *= (df[0] + df[1]) / (df[0] + df[1] + 5.0)
+    del in_text, toxic
     order = np.argsort(passages.passage, kind="stable")
     grams, bounds = passages.grams[order], np.append(0, np.cumsum(np.bincount(passages.passage, minlength=int(passages.first[-1]))))
     softmax = rng.normal(0, 0.5, (size, 2))
