@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_metrics_csv, format_metrics_json
 from quarry.functions.hashing import hash_split as hash_split_rows
-from quarry.functions.numeric import DECIMAL_TEXT, cast_numeric_strict
+from quarry.functions.numeric import DECIMAL_TEXT, cast_numeric_strict, decimal_or_null
 from quarry.operators import ml
+from quarry.operators.running import prefix_scan
 from quarry.session import fresh_path, materialize
 from quarry.sources.csv import scan_csv_fields as split_csv_fields
 from quarry.sources.jsonio import body_outcomes, scan_json_records as json_records, sink_json_records
@@ -163,6 +164,26 @@ def split_train_score_job(spark: SparkSession, root: str, output: str | None = N
     return run_batch_scoring(spark, folder, f"{folder}/predictions")
 
 
+def cross_validation_job(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Metrics of the classifier on each fold of the valid lines, fitted on the other folds.
+
+    Folds are parts of the content hash, so equal lines are never on both sides.
+    """
+    lines = hash_split_rows(_measurements(spark, root, TRAIN_PREFIX), [1] * folds)
+    rows = materialize(ml.valid_training_lines(lines).select(F.col("part").cast("int").alias("fold"), *ml.FEATURES, "label"), "folds")
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+    results = []
+    for fold in sorted(sizes):
+        n_train = sum(sizes.values()) - sizes[fold]
+        # Nothing to learn from when all lines are in one fold: the fold is counted without metrics.
+        metrics = (None, None)
+        if n_train:
+            fitted = ml.train_mlp(rows.where(F.col("fold") != fold))
+            metrics = ml.evaluate(ml.score(fitted, rows.where(F.col("fold") == fold))).select("accuracy", "loss").first()
+        results.append((fold, n_train, sizes[fold], *metrics))
+    return spark.createDataFrame(results, "fold int, n_train bigint, n_test bigint, accuracy double, loss double")
+
+
 def _train_test(spark: SparkSession, root: str):
     valid = ml.valid_training_lines(_split(spark, root))
     return valid.where(F.col("split") == "train"), valid.where(F.col("split") == "test")
@@ -318,3 +339,39 @@ def prediction_service_job(spark: SparkSession, root: str, model_dir: str | None
                          "service-scores")
     sink_json_records(stored, f"{out}/records")
     return stored
+
+
+def feature_drift(trained: DataFrame, served: DataFrame) -> DataFrame:
+    """Per feature: counts and means of both sides, and the greatest distance of their distributions.
+
+    The distance is exact. Equal values are counted before the shuffle, and a prefix scan over the distinct
+    values gives both cumulative counts, so no feature is sorted in one task.
+    """
+    def values(df: DataFrame, side: int) -> DataFrame:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in ml.FEATURES]))
+        return df.select(pairs.alias("_p")).select("_p.*", F.lit(side).alias("_served"))
+
+    served_side = F.col("_served") == 1
+    counts = materialize(values(trained, 0).unionByName(values(served, 1)).groupBy("feature", "value").agg(
+        F.count_if(~served_side).alias("_t"), F.count_if(served_side).alias("_s")), "feature-values")
+    present = F.col("value").isNotNull()
+    mean = lambda n: F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(F.when(present, F.col(n))))
+    totals = counts.groupBy("feature").agg(
+        F.coalesce(F.sum(F.when(present, F.col("_t"))), F.lit(0)).alias("n_train"),
+        F.coalesce(F.sum(F.when(present, F.col("_s"))), F.lit(0)).alias("n_served"),
+        F.coalesce(F.sum(F.when(~present, F.col("_s"))), F.lit(0)).alias("n_missing"),
+        mean("_t").alias("mean_train"), mean("_s").alias("mean_served"))
+    upto = prefix_scan(counts.where(present), ["feature"], ["value"], {"_ct": ("sum", "_t"), "_cs": ("sum", "_s")})
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
+    distance = upto.join(F.broadcast(totals), "feature").groupBy("feature").agg(
+        F.max(F.abs(share("_ct", "n_train") - share("_cs", "n_served"))).alias("distance"))
+    names = counts.sparkSession.createDataFrame([(c,) for c in ml.FEATURES], "feature string")
+    return names.join(totals, "feature", "left").join(distance, "feature", "left").na.fill(
+        0, ["n_train", "n_served", "n_missing"]).select(
+        "feature", "n_train", "n_served", "n_missing", "mean_train", "mean_served", "distance")
+
+
+def feature_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Served feature values against those the model was trained on; text that is no number is missing."""
+    served = json_records(_requests(spark, root), ml.FEATURES)
+    return feature_drift(_valid_training(spark, root), served.select(*[decimal_or_null(c).alias(c) for c in ml.FEATURES]))
