@@ -90,16 +90,30 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
-              value: str, chunks: int | None = None) -> DataFrame:
+              value: str, chunks: int | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Rows at each key's n-th, 2n-th, ... position, with the running count and sum of ``value``.
 
     This is a count trigger over an accumulating pane: pane k (from 0) is the key's (k + 1) n-th
     row, carrying the sum over all of the key's rows up to it. A last partial group gives no row.
-    Only the keys, the order and ``value`` are shuffled and returned.
+    Only the keys, the order and ``value`` are shuffled and returned. ``carried`` holds each key's
+    count and sum over earlier rows (``key_totals``), from which counting goes on.
     """
     if n <= 0:
         raise ValueError("n must be positive")
     needed = df.select(*dict.fromkeys([*keys, *order, value]))
     run = running_totals(needed, keys, order, sums=[value], chunks=chunks)
+    if carried is not None:
+        before = carried.select(*keys, F.col("n_rows").alias("_n"), F.col("total").alias("_total"))
+        run = (run.join(before, list(keys), "left")
+               .withColumn("run_count", F.col("run_count") + F.coalesce("_n", F.lit(0)))
+               .withColumn(f"run_{value}", F.col(f"run_{value}") + F.coalesce("_total", F.lit(0)))
+               .drop("_n", "_total"))
     return (run.where(F.pmod(F.col("run_count"), F.lit(n)) == 0)
             .withColumn("pane_index", F.expr(f"run_count div {int(n)}") - 1))
+
+
+def key_totals(df: DataFrame, keys: Sequence[str], value: str, carried: DataFrame | None = None) -> DataFrame:
+    """``n_rows`` and ``total`` of each key over the rows of ``df`` and those counted in ``carried``."""
+    rows = df.select(*keys, F.lit(1).cast("bigint").alias("n_rows"), F.col(value).cast("bigint").alias("total"))
+    both = rows if carried is None else rows.unionByName(carried)
+    return both.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))

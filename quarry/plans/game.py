@@ -255,7 +255,7 @@ def leaderboard_triggered_job(spark: SparkSession, root: str, output: str | None
     """Team panes per five-minute window with early and late firings; user totals every ten events.
 
     This is the bounded form of the stream: each landing slot is one micro-batch. The streaming
-    form, with state kept across restarts, is ``quarry.streaming.jobs.leaderboard_stream``.
+    form, with state kept across restarts, is in ``quarry.streaming.leaderboard``.
     """
     observed, obs = _observed_events(spark, root, "leaderboard_triggered")
     events = _stored_events(spark, root, "leaderboard-triggered-events", observed)

@@ -24,6 +24,15 @@ def create_table(spark: SparkSession, name: str, columns: str, location: str) ->
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({columns}) USING parquet LOCATION '{location}'")
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog; an unknown one raises LookupError. The files at its location stay."""
+    if not spark.catalog.tableExists(name):
+        raise LookupError(f"no table named {name}")
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} keeps its files in the warehouse; only tables with a location are dropped")
+    spark.sql(f"DROP TABLE `{name}`")
+
+
 def append_to_table(df: DataFrame, name: str) -> None:
     """Append rows by column position, in the table's declared column order."""
     table = df.sparkSession.table(f"`{name}`")

@@ -49,7 +49,25 @@ def scan_csv_fields(df: DataFrame, names: Sequence[str], text: str = "value",
     return df.select(*keep, *[F.get(fields, i).alias(n) for i, n in enumerate(names)])
 
 
-def scan_csv_header(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read CSV files named by their header, every value as text, doubled quotes unescaped."""
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("escape", '"').option("multiLine", "false").csv(paths))
+def scan_csv_header(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str],
+                    max_fields: int | None = None) -> DataFrame:
+    """Read CSV files together; each value goes to the column that its own file's header names.
+
+    Files may order their columns differently. Every value is text exactly as written, line breaks within
+    quotes included; an empty field, or one that a file lacks, is empty text. ``max_fields`` is the largest
+    number of fields of a file, if that is more than ``names``. The files' first records are found in a pass
+    of their own and joined back, so no list of files is handled outside Spark.
+    """
+    raw = [f"_c{i}" for i in range(max_fields or len(names))]
+    records = (spark.read.schema(", ".join(f"{c} STRING" for c in raw))
+               .options(header="false", quote='"', escape='"', multiLine="true", lineSep="\n", recursiveFileLookup="true")
+               .csv(paths)
+               .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"),
+                       F.array(*[F.coalesce(c, F.lit("")) for c in raw]).alias("_values")))
+    headers = records.groupBy("_file").agg(F.min("_at").alias("_first"), F.min_by("_values", "_at").alias("_names"))
+
+    def named(name: str) -> Column:
+        place = F.array_position("_names", name)
+        return F.coalesce(F.get("_values", (place - 1).cast("int")), F.lit("")).alias(name)
+
+    return records.join(headers, "_file").where(F.col("_at") != F.col("_first")).select(*[named(n) for n in names])

@@ -101,16 +101,6 @@ def _distinct_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(sources.MESSAGE_SCHEMA).parquet(folder)
 
 
-def team_sums_to_topic(spark: SparkSession, messages_folder: str, topic_out: str, checkpoint: str,
-                       size: str = "5 seconds") -> DataFrame:
-    """Publish 'team: total' per team and window to ``topic_out``; return every message so far."""
-    events = game_events_from_messages(_distinct_message_stream(spark, messages_folder))
-    sums = team_window_sums(events, size)
-    text = sums.select("team", "window_start", format_pair("team", "total_score").alias("text"))
-    sinks.run_to_end(sinks.sink_stream_topic(text, topic_out, checkpoint, "text", keep=("team", "window_start")))
-    return spark.read.parquet(topic_out)
-
-
 USER_TABLE_COLUMNS = "user STRING, total_score BIGINT"
 TEAM_TABLE_COLUMNS = "team STRING, total_score BIGINT, window_start STRING, processing_time STRING"
 

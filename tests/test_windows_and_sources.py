@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import tumbling_sum, window_metadata
 from quarry.session import fresh_path
+from quarry.sources.catalog import create_table, drop_table
 from quarry.sources.csv import scan_csv_header
 
 
@@ -25,10 +27,22 @@ def test_window_metadata_formats_start_and_clock(spark):
                    ("red", 4, "2026-03-02 00:05:00.000", "2026-03-02 12:00:00.000")]
 
 
-def test_csv_files_are_read_by_their_header(spark):
+def test_each_csv_file_is_read_by_its_own_header(spark):
     folder = fresh_path(spark, "csv-header")
-    # Made-up supporter rows, one with a quoted comma and a doubled quote.
-    rows = spark.createDataFrame([("Ana", "Real Madrid"), ('Bo "B" Li', "Barça, FC")], "name STRING, club STRING")
-    rows.coalesce(1).write.option("header", "true").option("escape", '"').csv(folder)
-    got = sorted(tuple(r) for r in scan_csv_header(spark, folder).collect())
-    assert got == [("Ana", "Real Madrid"), ('Bo "B" Li', "Barça, FC")]
+    # Made-up supporter files: other column orders, a quoted comma, quote and line break, a missing column.
+    files = ['name,club\nAna, Real Madrid\n"Bo ""B"" Li","Barça, FC"\nname,club\n',
+             'club,name\n"two\nlines",Cy\n,\n', "name\nDi\n"]
+    for n, text in enumerate(files):
+        spark.createDataFrame([(text.removesuffix("\n"),)], "value STRING").coalesce(1).write.text(f"{folder}/{n}")
+    got = sorted(tuple(r) for r in scan_csv_header(spark, folder, ["name", "club"]).collect())
+    assert got == sorted([("Ana", " Real Madrid"), ('Bo "B" Li', "Barça, FC"), ("name", "club"), ("Cy", "two\nlines"),
+                          ("", ""), ("Di", "")])
+
+
+def test_dropping_an_unknown_table_is_an_error(spark):
+    name = "dropped_" + fresh_path(spark, "t").rsplit("-", 1)[-1]
+    create_table(spark, name, "x DOUBLE", fresh_path(spark, "dropped"))
+    drop_table(spark, name)
+    assert not spark.catalog.tableExists(name)
+    with pytest.raises(LookupError):
+        drop_table(spark, name)
