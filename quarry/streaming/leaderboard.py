@@ -12,7 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_pair
@@ -54,6 +54,11 @@ def _parsed(batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFram
     return checked, checked.where(~rejected), checked.where(rejected).select(*order, "value", "reject_reason"), marks
 
 
+def _message(key: str) -> Column:
+    """The bytes published for a total: 'key: total' in UTF-8."""
+    return encode_utf8(format_pair(key, "total_score"))
+
+
 def _team_step(batch: DataFrame, last: Row | None, carried: DataFrame | None, order: Sequence[str],
                windows: Windows, kind: str) -> Step:
     checked, events, rejected, marks = _parsed(batch, order)
@@ -66,7 +71,9 @@ def _team_step(batch: DataFrame, last: Row | None, carried: DataFrame | None, or
     else:
         results = lt.watermark_panes(counts, wm, TEAM, windows.lateness_ms, windows.early_every, windows.late_every,
                                      reached)
-        if kind == "panes":
+        if kind == "messages":
+            results = results.withColumn("data", _message("team"))
+        else:
             results = results.unionByName(lt.count_panes(
                 classified, TEAM, order, order[0], early_every=windows.early_every, late_every=windows.late_every,
                 carried=carried))
@@ -119,12 +126,11 @@ def team_messages(lines: DataFrame, board: ResultLog, checkpoint: str, size_ms:
     team, window_start, window_end and total_score that it was made from.
     """
     windows = Windows(size_ms, 0)
-    _run_teams(lines, board, checkpoint, order, windows, "closed")
+    _run_teams(lines, board, checkpoint, order, windows, "messages")
     sums = board.results().drop("epoch")
     if ended:
-        sums = sums.unionByName(_closing_panes(board, windows))
-    return _with_times(sums).select("team", "window_start", "window_end", "total_score",
-                                    encode_utf8(format_pair("team", "total_score")).alias("data"))
+        sums = sums.unionByName(_closing_panes(board, windows).withColumn("data", _message("team")))
+    return _with_times(sums).select("team", "window_start", "window_end", "total_score", "data")
 
 
 def team_totals(lines: DataFrame, board: ResultLog, checkpoint: str, windows: Windows = Windows(),
@@ -173,15 +179,17 @@ def correct_totals(events: DataFrame, board: ResultLog, windows: Windows = Windo
 
 def user_totals(lines: DataFrame, board: ResultLog, checkpoint: str, every: int = 10,
                 order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Each user's all-time total after every ``every`` of their events; returns all panes so far.
+    """Each user's all-time total after every ``every`` of their events, published as 'user: total'.
 
+    Returns all panes so far: user, pane_index, total_score, data (the message in UTF-8).
     The state is one small row per user, written anew with each Spark micro-batch.
     """
 
     def step(batch: DataFrame, last: Row | None, carried: DataFrame | None) -> Step:
         _, events, rejected, marks = _parsed(batch, order)
         panes = every_nth(events, ["user"], order, every, "score", carried=carried)
-        results = panes.select("user", "pane_index", F.col("run_score").cast("bigint").alias("total_score"))
+        results = panes.select("user", "pane_index", F.col("run_score").cast("bigint").alias("total_score")).withColumn(
+            "data", _message("user"))
         return Step(results, key_totals(events, ["user"], "score", carried), marks, rejected)
 
     run_logged(lines, board, checkpoint, step)

@@ -67,9 +67,9 @@ def test_a_micro_batch_that_runs_again_changes_nothing(spark, lines):
     _, records = lines
     board = ResultLog(spark, fresh_path(spark, "users"))
     stream = next(land_in_waves(spark, records))
-    first = Counter(tuple(r) for r in leaderboard.user_totals(stream, board, fresh_path(spark, "cp"), 5).collect())
+    first = Counter(r[:3] for r in leaderboard.user_totals(stream, board, fresh_path(spark, "cp"), 5).collect())
     # Without the checkpoint's own commit, Spark runs the same micro-batch again.
-    again = Counter(tuple(r) for r in leaderboard.user_totals(stream, board, fresh_path(spark, "cp"), 5).collect())
+    again = Counter(r[:3] for r in leaderboard.user_totals(stream, board, fresh_path(spark, "cp"), 5).collect())
     assert first and first == again
 
 
@@ -79,8 +79,9 @@ def test_user_totals_go_on_after_restarts(spark, lines):
     for stream in land_in_waves(spark, records):
         got = leaderboard.user_totals(stream, board, checkpoint, 5)
     ordered = [{"key": f"u{r['seq'] % 3}", "order": (r["batch"], r["seq"]), "score": r["score"]} for r in rows]
-    want = Counter((key, index, total) for key, index, _, total, _ in simulate.every_nth(ordered, 5))
-    assert Counter(tuple(r) for r in got.collect()) == want
+    want = Counter((key, index, total, f"{key}: {total}".encode())
+                   for key, index, _, total, _ in simulate.every_nth(ordered, 5))
+    assert Counter((*r[:3], bytes(r.data)) for r in got.collect()) == want
 
 
 def test_corrections_complete_the_totals_once(spark, lines):
