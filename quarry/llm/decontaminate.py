@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from quarry.llm.repeats import text_key
 
-#: Words of a run that count, all over the same span.
-MASKS = ("11010011", "10110101", "11101001")
-SPAN = len(MASKS[0])
+#: Words of a run that count. However the words that may differ lie in a passage of ``LONG`` words or more, one
+#: of these masks fits between them somewhere.
+MASKS = ("11111", "111011", "11010011")
+LONG = 8
+#: The same for shorter passages, by their number of words. Up to four words must all be equal.
+SHORT_MASKS = {1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",), 5: ("1111", "10111", "11011", "11101"),
+               6: ("1111", "110011"), 7: ("1111", "1110111")}
+#: Scripts written without spaces, from Thai to the rare Han characters: each character counts as a word.
+UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-\u19FF\u1A20-\u1AAF\u1B00-\u1B7F\u3005-\u312F"
+            r"\u31A0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uA980-\uA9FF\uAA60-\uAADF\uF900-\uFAFF\uFF66-\uFF9F\x{1B000}-\x{1B16F}"
+            r"\x{20000}-\x{3FFFF}]]")
 #: Words compared around a hit, or all of a shorter passage, and the share of them that must be equal.
 WINDOW, MIN_EQUAL = 15, 0.8
 #: Benchmark words that are searched for at once; this bounds what is broadcast. More are taken in turns.
@@ -25,32 +33,43 @@ BLOCK_WORDS = 250_000
 
 
 def _words(text: str) -> Column:
-    """Hashes of a text's words: runs of letters and digits, in lower case."""
-    split = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.transform(F.filter(split, lambda w: w != ""), lambda w: F.xxhash64(w))
+    """Hashes of a text's words in lower case: runs of letters and digits, or single characters of ``UNSPACED``."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), f"({UNSPACED})", " $1 ")
+    return F.transform(F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str) -> Column:
-    """All seeds of a word array: those of the first mask at every place, then those of the next."""
-    places = F.sequence(F.lit(0), F.size(words) - SPAN)
+def _masks(length: int) -> tuple[str, ...]:
+    """The masks that find a passage of so many words."""
+    return MASKS if length >= LONG else SHORT_MASKS.get(length, ())
 
-    def seed(number: int, mask: str):
+
+def _seeds(words: str, lengths: dict[str, list[int]], passages: bool = False) -> Column:
+    """Seeds of a word array for each mask in ``lengths``, one per word, null where the mask does not fit.
+
+    ``lengths`` has the passage lengths that need a mask, ``LONG`` for all from there on; of ``passages``, only
+    those get its seeds.
+    """
+    size = F.size(words)
+
+    def seed(mask: str):
         kept = [i for i, bit in enumerate(mask) if bit == "1"]
-        return lambda at: F.xxhash64(F.lit(number), *(F.get(F.col(words), at + i) for i in kept))
+        fits = F.least(size, F.lit(LONG)).isin(lengths[mask]) if passages else F.lit(True)
+        return lambda at: F.when(fits & (at + len(mask) <= size), F.xxhash64(F.lit(int(mask, 2)), *(F.get(F.col(words), at + i) for i in kept)))
 
-    found = F.concat(*(F.transform(places, seed(n, mask)) for n, mask in enumerate(MASKS)))
-    return F.when(F.size(words) >= SPAN, found).otherwise(F.array().cast("array<bigint>"))
+    none = F.array().cast("array<bigint>")
+    found = F.concat(none, *(F.transform(F.sequence(F.lit(0), size - 1), seed(mask)) for mask in lengths))
+    return F.when(size > 0, found).otherwise(none)
 
 
 def _place(position: str, words: str) -> Column:
     """Place of a seed in its text, from its position in the array of seeds."""
-    return F.col(position) % (F.size(words) - SPAN + 1)
+    return F.col(position) % F.size(words)
 
 
 def _overlap() -> Column:
-    """Most equal words, as a share, among the windows of the passage that hold the seed."""
+    """Most equal words, as a share, among the windows of the passage that hold the seed's first word."""
     width = F.least(F.lit(WINDOW), F.size("test_words"))
-    low = F.greatest(F.lit(0), F.col("test_at") + SPAN - width)
+    low = F.greatest(F.lit(0), F.col("test_at") + 1 - width)
     high = F.least(F.col("test_at"), F.size("test_words") - width)
     shift = F.col("at") - F.col("test_at")
     equal = F.transform(F.sequence(low, high + width - 1),
@@ -64,23 +83,26 @@ def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", test_id:
     """``(doc_id, test_id, first_word, overlap)`` for each document and passage that overlap.
 
     They overlap if, at some alignment, ``MIN_EQUAL`` of ``WINDOW`` consecutive words are equal, or of all
-    words of a shorter passage, and a seed lies in them. ``first_word``: the passage's first place, counted in
-    the document's words, negative if the passage began before it. Passages under ``SPAN`` words, nulls
-    included, are not searched for; null and empty documents overlap nothing. Repeated rows give one result
-    row. Both texts are in ``text``; other columns are not read.
+    words of a shorter passage; a passage of one word thus overlaps every document with that word.
+    ``first_word``: the passage's first place, counted in the document's words, negative if the passage began
+    before it. Null texts and those without words overlap nothing. Repeated rows give one result row. Both
+    texts are in ``text``; other columns are not read.
     """
     tests = tests.select(F.col(test_id).alias("test_id"), _words("text").alias("test_words")).distinct()
-    total = tests.agg(F.sum(F.size("test_words"))).first()[0] or 0
+    size = F.size("test_words")
+    total, sizes = tests.agg(F.coalesce(F.sum(size), F.lit(0)), F.collect_set(F.least(size, F.lit(LONG)))).first()
     blocks = -(-total // BLOCK_WORDS) or 1
+    lengths = {mask: [n for n in sizes if mask in _masks(n)] for n in sorted(sizes) for mask in _masks(n)}
     hashed = docs.select(F.col(doc_id).alias("doc_id"), _words("text").alias("words"))
     # The outer form keeps Spark from evaluating the seeds once more to test for empty arrays.
-    sought = (hashed.select("doc_id", "words", _seeds("words").alias("seeds"))
+    sought = (hashed.select("doc_id", "words", _seeds("words", lengths).alias("seeds"))
               .select("doc_id", "words", F.posexplode_outer("seeds").alias("position", "seed")))
 
     def search(block: int) -> DataFrame:
         own = tests.where(F.pmod(F.xxhash64("test_words"), F.lit(blocks)) == block)
-        seeds = (own.select("test_id", "test_words", _seeds("test_words").alias("seeds"))
+        seeds = (own.select("test_id", "test_words", _seeds("test_words", lengths, passages=True).alias("seeds"))
                  .select("test_id", "test_words", F.posexplode("seeds").alias("test_position", "seed"))
+                 .where("seed is not null")
                  .select("seed", F.xxhash64("test_id", "test_words").alias("passage"), _place("test_position", "test_words").alias("test_at")))
         passages = own.select(F.xxhash64("test_id", "test_words").alias("passage"), "test_id", "test_words")
         hits = (sought.join(F.broadcast(seeds), "seed").join(F.broadcast(passages), "passage")

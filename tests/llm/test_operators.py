@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -116,6 +117,27 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs, nothin
     assert decontaminate.overlaps(nothing, tests).count() == 0 == decontaminate.overlaps(mixed, tests.limit(0)).count()
 
 
+def test_benchmark_masks_fit_between_any_replaced_words():
+    for length in range(1, decontaminate.WINDOW + 1):
+        replaced = length + -8 * length // 10
+        for gone in itertools.combinations(range(length), replaced):
+            text = "".join("0" if i in gone else "1" for i in range(length))
+            assert any(all(text[at + i] == "1" for i, bit in enumerate(mask) if bit == "1")
+                       for mask in decontaminate._masks(length) for at in range(length - len(mask) + 1)), (length, gone)
+
+
+def test_short_and_unspaced_benchmark_passages_are_found(spark):
+    # Made-up passages: one to seven words, thirty words, and clauses without spaces.
+    long = [f"item{i}" for i in range(30)]
+    tests = [(1, "zebra"), (2, "Blue, moon"), (4, "four words stand here"), (5, "now five words stand here"), (7, "a b c d e f g"),
+             (8, "今天天气很好。我们去公园散步吧"), (9, "สวัสดีครับวันนี้อากาศดีมาก"), (30, " ".join(long)), (31, "..."), (32, None)]
+    held = [(1, "one zebra ran"), (2, "a blue moon"), (3, "blue sky and moon"), (4, "four words stand here"), (5, "now five WORLDS stand here"),
+            (6, "five stand"), (7, "x b c d e f g"), (8, "他说今天天气真好,我们去公园散步吧!"), (9, "xสวัสดีครับวันนี้อากาศดีมากx"),
+            (30, " ".join("other" if i % 4 == 3 else w for i, w in enumerate(long))), (31, "..."), (32, None)]
+    found = decontaminate.overlaps(spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in (1, 2, 4, 5, 7, 8, 9, 30)}
+
+
 def test_packing_holds_every_token_once(docs, rows, nothing):
     encoder = Tokenizer.from_file(TOKENIZER)
     found = packing.pack(docs, TOKENIZER, length=512, with_ids=True).collect()
