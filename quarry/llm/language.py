@@ -117,7 +117,10 @@ def identify(docs: DataFrame, learn_from: Column | None = None, max_rows: int =
     or null, is ``und`` with score 0; so is every text if no row has a language. Columns of ``docs`` with
     these two names are replaced.
     """
-    model = train(docs if learn_from is None else docs.where(learn_from), max_rows)
+    return _apply(train(docs if learn_from is None else docs.where(learn_from), max_rows), docs)
+
+
+def _apply(model: LanguageModel, docs: DataFrame) -> DataFrame:
     docs = docs.drop("lang_pred", "lang_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +135,11 @@ def identify(docs: DataFrame, learn_from: Column | None = None, max_rows: int =
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose language cannot be told: no letters, or a best score under ``min_score``."""
-    columns = docs.columns
-    return identify(docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(columns)
+    """``docs`` without the rows whose language cannot be told: no letters, or a best score under ``min_score``.
+
+    If no row has a language to learn from, only the rows without letters go.
+    """
+    model = train(docs)
+    if model.languages == [UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _apply(model, docs).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(docs.columns)

@@ -203,6 +203,11 @@ def test_language_of_odd_texts(docs, nothing, rows):
     assert language.identify(nothing).count() == 0
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([("plain words", None), ("слово", None), ("12 34", None), ("", None), (None, None)], "text string, lang string")
+    assert {r["text"] for r in language.keep_identified(docs).collect()} == {"plain words", "слово"}
+
+
 def test_toxicity_reaches_unseen_misspellings():
     rng = random.Random(8)
     # Made-up insults: a fixed stem with varying endings.
