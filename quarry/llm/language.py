@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.llm.chars import Characters
-from quarry.llm.sample import bounded_sample
+from quarry.llm.sample import sample_per_value
 from quarry.llm.words import slices
 
 SIZES, BITS = (1, 2, 3), 16
@@ -67,11 +67,12 @@ class LanguageModel:
 
 def fit(texts: pa.Array, languages: list[str], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
         l1: float = 0.02, l2: float = 0.01, seed: int = 7) -> LanguageModel:
-    """Train on the given texts; a tenth of them sets the temperature only."""
+    """Train on the given texts; a tenth of them, but no language's first, sets the temperature only."""
     names = sorted(set(languages)) or [UNKNOWN]
     y = np.array([names.index(x) for x in languages], int)
     rows = list(_term_shares(texts))
     held = np.arange(len(rows)) % 10 == 9
+    held[np.unique(y, return_index=True)[1]] = False
     seen = np.zeros(1 << BITS)
     for index, _ in rows:
         seen[index] += 1
@@ -105,8 +106,8 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 3, alpha: float = 0
 
 
 def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``max_rows`` different texts that have a ``lang``, chosen by a hash of the text."""
-    rows = bounded_sample(docs.select("text", "lang").dropna(), "text", max_rows).toPandas().sort_values("text")
+    """Fit on about ``max_rows`` texts that have a ``lang``, shared out so that every language is among them."""
+    rows = sample_per_value(docs.select("text", "lang").dropna(), "text", "lang", max_rows).toPandas().sort_values(["text", "lang"])
     return fit(pa.array(rows["text"], pa.string()), rows["lang"].tolist())
 
 

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm import (boosting, decontaminate, graph, language, packing, quality, queries, repeats, scoring, simhash,
                         toxicity, urls, warc)
+from quarry.llm.sample import sample_per_value
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # A made-up column name that the operators use inside must not disturb them.
@@ -203,6 +204,17 @@ def test_language_of_odd_texts(docs, nothing, rows):
     assert language.identify(nothing).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(12)
+    common = [(prose(rng, 30), "aa") for _ in range(3000)] + [("the same text", "aa")] * 500
+    rare = [(prose(rng, 30, "щука"), "bb") for _ in range(2)]
+    docs = spark.createDataFrame(common + rare, "text string, lang string")
+    sample = sample_per_value(docs, "text", "lang", 100).collect()
+    assert Counter(r["lang"] for r in sample) == {"aa": 98, "bb": 2} and len({r["text"] for r in sample}) == 100
+    assert len(sample_per_value(docs, "text", "lang", 1).collect()) == 2
+    assert language.train(docs, 100).languages == ["aa", "bb"]
+
+
 def test_texts_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame([("plain words", None), ("слово", None), ("12 34", None), ("", None), (None, None)], "text string, lang string")
     assert {r["text"] for r in language.keep_identified(docs).collect()} == {"plain words", "слово"}
