@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import connected_components
+from quarry.llm.repeats import text_key
 from quarry.llm.words import Words, slices
 from quarry.session import materialize
 
@@ -225,14 +226,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, null ids last.
 
-    Of rows that repeat a ``doc_id`` one stays; rows with a null ``doc_id`` stay, as nothing names them.
+    Groups are told apart by their texts, so different texts that share a ``doc_id`` are judged each on its own.
     """
-    extra = near_duplicates(docs, "doc_id", "text", shingle, distance).where("id <> component").select(
-        F.col("id").alias("doc_id")).distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    key = "_row_key"
-    unnamed = -1 - F.monotonically_increasing_id()
-    return (kept.withColumn(key, F.struct(F.col("doc_id"), F.when(F.col("doc_id").isNull(), unnamed)))
-            .dropDuplicates([key]).drop(key))
+    # A missing id becomes an empty one, so that rows can be joined on it.
+    keyed = docs.withColumn("_text_key", text_key("text")).withColumn("_id_key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    groups = near_duplicates(keyed, "_text_key", "text", shingle, distance).select(F.col("id").alias("_text_key"), "component").distinct()
+    least = keyed.groupBy("_text_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_id_key")).alias("least"))
+    kept = (least.join(groups, "_text_key").groupBy("component").agg(F.min(F.struct("least", "_text_key")).alias("first"))
+            .select("first._text_key", "first.least._id_key"))
+    return keyed.dropDuplicates(["_text_key", "_id_key"]).join(kept, ["_text_key", "_id_key"], "left_semi").select(docs.columns)

@@ -87,6 +87,13 @@ def test_near_duplicates_match_brute_force(spark, docs, rows, nothing):
     assert kept.columns == docs.columns and simhash.keep_one_per_group(nothing).count() == 0
 
 
+def test_one_row_stays_per_group_when_ids_repeat_or_lack(spark):
+    rng = random.Random(21)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (None, c), (None, c)], "doc_id long, text string")
+    assert sorted(r["text"] for r in simhash.keep_one_per_group(docs).collect()) == sorted([a, b, c])
+
+
 def test_anchors_bring_all_close_fingerprints_together():
     rng = np.random.default_rng(1)
     for _ in range(40):
