@@ -56,6 +56,34 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             start = stop
 
 
+def short_texts(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Like ``slices``, but a text over ``max_bytes`` comes in parts, cut before white space.
+
+    Each part is a batch of one row, with the row's other columns; the flag tells if the row ends there. A word
+    longer than ``max_bytes`` stays whole.
+    """
+    for batch in slices(batches, column, max_bytes):
+        data = text_buffer(batch[column])[0] if batch.num_rows == 1 else b""
+        while len(data) > max_bytes:
+            stop = max_bytes
+            while stop < len(data) and not SPACE[data[stop:stop + 4096]].any():
+                stop += 4096
+            stop += int(np.argmax(SPACE[data[stop:stop + 4096]])) if stop < len(data) else 0
+            if stop >= len(data):
+                break
+            yield _with_text(batch, column, data[:stop]), False
+            data = data[stop:]
+            batch = _with_text(batch, column, data)
+        yield batch, True
+
+
+def _with_text(row: pa.RecordBatch, column: str, data: np.ndarray) -> pa.RecordBatch:
+    at = row.schema.get_field_index(column)
+    offsets = pa.py_buffer(np.array([0, len(data)], np.int64))
+    text = pa.LargeStringArray.from_buffers(1, offsets, pa.py_buffer(np.ascontiguousarray(data)))
+    return row.set_column(at, pa.field(column, pa.large_string()), text)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the offsets of its texts in them; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
