@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.names import unused
 from quarry.llm.repeats import text_key
+from quarry.session import materialize
 
 #: Words of a run that count. However the words that may differ lie in a passage of ``LONG`` words or more, one
 #: of these masks fits between them somewhere.
@@ -28,6 +30,8 @@ UNSPACED = (r"[\u0E00-\x{3FFFF}&&[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u1950-
             r"\x{20000}-\x{3FFFF}]]")
 #: Words compared around a hit, or all of a shorter passage, and the share of them that must be equal.
 WINDOW, MIN_EQUAL = 15, 0.8
+#: Words that a passage needs before a document is dropped for it.
+MIN_WORDS = 13
 #: Benchmark words that are searched for at once; this bounds what is broadcast. More are taken in turns.
 BLOCK_WORDS = 250_000
 
@@ -116,8 +120,14 @@ def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", test_id:
         F.col("doc_id").alias(doc_id), F.col("test_id").alias(test_id), (-F.col("best.col2")).alias("first_word"), "best.overlap")
 
 
-def drop_contaminated(docs: DataFrame, tests: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text overlaps a passage of ``tests``, whatever their ids."""
-    keyed = docs.withColumn("_text_key", text_key("text"))
-    found = overlaps(keyed, tests, doc_id="_text_key").select("_text_key").distinct()
-    return keyed.join(found, "_text_key", "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, tests: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the rows whose text overlaps a passage of ``tests``, whatever their ids.
+
+    Passages under ``min_words`` words don't count: answers such as "yes" or "Paris" are in many clean texts.
+    """
+    key = unused(docs, "text_key")
+    keyed = docs.withColumn(key, text_key("text"))
+    long = tests.where(F.size(_words("text")) >= min_words)
+    # Written first, so that Spark knows how few keys there are and need not shuffle the texts to drop them.
+    found = materialize(overlaps(keyed, long, doc_id=key).select(key).distinct(), "contaminated")
+    return keyed.join(found, key, "left_anti").select(docs.columns)

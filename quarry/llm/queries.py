@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, packing, quality, repeats, scoring, simhash, toxicity, urls, warc
+from quarry.llm import (decontaminate, divergence, language, licenses, packing, quality, repeats, scoring, simhash, toxicity,
+                        urls, warc, whitening)
 
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -93,3 +94,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = repeats.without_repeats(docs, window=35).select("key", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
     return docs.select("doc_id", repeats.text_key("text").alias("key")).join(cut, "key").select(
         "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases in every document, and labels from these and from longer notices."""
+    found = licenses.find_licenses(documents(spark, root))
+    labels = F.array_sort(F.array_union("phrase_labels", F.col("notices.label")))
+    score = F.when(F.col("n_phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), score.alias("score"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one apart."""
+    return divergence.audit(documents(spark, root), min_docs=30, top=50)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 strongest directions of all embeddings, each scaled to variance one."""
+    return whitening.whiten(table(spark, root, "embeddings"), "vec_id", "embedding", components=16)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.names import unused
 from quarry.llm.words import Words, slices
 from quarry.session import shuffle_partitions
 
@@ -205,10 +206,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     All rows stay, texts that lose every word as empty ones; a null text stays null.
     """
-    cut = without_repeats(docs, "text", window).select(F.col("key").alias("_text_key"), F.col("kept").alias("_kept"))
+    key, kept, null = (unused(docs, name) for name in ("text_key", "kept_text", "text_is_null"))
+    cut = without_repeats(docs, "text", window).select(F.col("key").alias(key), F.col("kept").alias(kept))
     # The new text takes the old one's place, which is not shuffled along.
-    rest = docs.withColumn("_text_key", text_key("text")).withColumn("_null", F.col("text").isNull()).drop("text")
-    out = rest.join(cut, "_text_key").withColumn("text", F.when(~F.col("_null"), F.col("_kept")))
+    rest = docs.withColumn(key, text_key("text")).withColumn(null, F.col("text").isNull()).drop("text")
+    out = rest.join(cut, key).withColumn("text", F.when(~F.col(null), F.col(kept)))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

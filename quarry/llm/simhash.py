@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import connected_components
+from quarry.llm.names import unused
 from quarry.llm.repeats import text_key
 from quarry.llm.words import Words, slices
 from quarry.session import materialize
@@ -231,9 +232,10 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     Groups are told apart by their texts, so different texts that share a ``doc_id`` are judged each on its own.
     """
     # A missing id becomes an empty one, so that rows can be joined on it.
-    keyed = docs.withColumn("_text_key", text_key("text")).withColumn("_id_key", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-    groups = near_duplicates(keyed, "_text_key", "text", shingle, distance).select(F.col("id").alias("_text_key"), "component").distinct()
-    least = keyed.groupBy("_text_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_id_key")).alias("least"))
-    kept = (least.join(groups, "_text_key").groupBy("component").agg(F.min(F.struct("least", "_text_key")).alias("first"))
-            .select("first._text_key", "first.least._id_key"))
-    return keyed.dropDuplicates(["_text_key", "_id_key"]).join(kept, ["_text_key", "_id_key"], "left_semi").select(docs.columns)
+    text, name = unused(docs, "text_key"), unused(docs, "id_key")
+    keyed = docs.withColumn(text, text_key("text")).withColumn(name, F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    groups = near_duplicates(keyed, text, "text", shingle, distance).select(F.col("id").alias(text), "component").distinct()
+    least = keyed.groupBy(text).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", name)).alias("least"))
+    kept = (least.join(groups, text).groupBy("component").agg(F.min(F.struct("least", text)).alias("first"))
+            .select(f"first.{text}", f"first.least.{name}"))
+    return keyed.dropDuplicates([text, name]).join(kept, [text, name], "left_semi").select(docs.columns)

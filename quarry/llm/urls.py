@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.names import unused
 from quarry.session import checkpoint_root
 
 #: Characters that the models tell apart; all others count as one.
@@ -80,17 +81,17 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFram
     """
     checkpoint_root(pages.sparkSession)
     host, path = host_and_path(url)
-    key = F.coalesce(F.col(url), F.lit(""))
+    text, key = F.coalesce(F.col(url), F.lit("")), unused(pages, "url_key")
     judged = (pages.withColumns({"host": host, "path": path}).withColumn("rule", fitting_rule(rules, "host", "path"))
-              .withColumn("_url", key))
+              .withColumn(key, text))
     allowed = [r for r, verdict in rules.items() if verdict == "allow"]
     by_rule = F.when(F.col("rule").isNotNull(), F.when(F.col("rule").isin(allowed), "allow").otherwise("block"))
-    urls = judged.groupBy("_url").agg(F.first(by_rule).alias("side"), F.count("*").alias("rows"))
-    grams = urls.select("_url", "side", "rows", F.explode_outer(_trigrams("_url")).alias("gram"))
+    urls = judged.groupBy(key).agg(F.first(by_rule).alias("side"), F.count("*").alias("rows"))
+    grams = urls.select(key, "side", "rows", F.explode_outer(_trigrams(key)).alias("gram"))
     counts = grams.groupBy("gram").agg(*(F.sum(F.when(F.col("side") == s, F.col("rows")).otherwise(0)).alias(s) for s in ("allow", "block")))
     # At most SYMBOLS ** 3 rows of two fields, whatever the number of URLs.
     odds = F.broadcast(_log_odds(counts.checkpoint()))
-    scores = grams.join(odds, "gram").groupBy("_url").agg(F.avg("odds").alias("score"), F.first("side").alias("side")).checkpoint()
+    scores = grams.join(odds, "gram").groupBy(key).agg(F.avg("odds").alias("score"), F.first("side").alias("side")).checkpoint()
     spread = {r["side"]: r for r in scores.where("side is not null").groupBy("side").agg(
         F.avg("score").alias("mean"), F.coalesce(F.stddev_pop("score"), F.lit(0.0)).alias("deviation")).collect()}
     limit = float("-inf")
@@ -100,5 +101,5 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFram
         limit = (a["mean"] * b["deviation"] + b["mean"] * a["deviation"]) / weight if weight else (a["mean"] + b["mean"]) / 2
     by_score = F.when(F.col("score") >= limit, "allow").otherwise("block")
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
-    return (judged.drop("score", "verdict").join(scores.select("_url", "score"), "_url")
+    return (judged.drop("score", "verdict").join(scores.select(key, "score"), key)
             .select(*names, "host", "path", "rule", F.coalesce(by_rule, by_score).alias("verdict"), "score"))
