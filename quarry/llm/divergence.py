@@ -137,16 +137,11 @@ def _share(count: str, total: str) -> Column:
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """``(lang, source, item, value)``: the distance between each two sources of a language."""
-    sizes = shares.groupBy("lang").agg(F.count("*").alias("rows"))
-    sizes = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(sizes, "lang", "left").select(
-        "lang", F.ceil(F.col("sources") / BLOCK_SOURCES).alias("blocks"),
-        F.ceil(F.coalesce("rows", F.lit(1)) / SLICE_ROWS).alias("slices"))
-    block = F.pmod(F.xxhash64("source"), F.col("blocks"))
-    listed = groups.join(sizes, "lang").select(
-        "lang", "source", F.lit("").alias("term"), F.col("unseen").alias("share"), "terms", "blocks", block.alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-    found = shares.join(sizes, "lang").select("lang", "source", "term", "share", F.lit(0).cast("long").alias("terms"), "blocks", block.alias("block"),
-                                              F.pmod(F.xxhash64("term"), F.col("slices")).alias("slice"))
+    block, parts = F.pmod(F.xxhash64("source"), F.col("blocks")).alias("block"), F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)
+    listed = groups.select("lang", "source", F.lit("").alias("term"), F.col("unseen").alias("share"), "terms", "blocks", block,
+                           F.explode(parts).alias("slice"))
+    found = shares.select("lang", "source", "term", "share", F.lit(0).cast("long").alias("terms"), "blocks", block,
+                          F.pmod(F.xxhash64("term"), F.col("slices")).alias("slice"))
     # Every row meets each block of its language once.
     dealt = listed.unionAll(found).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     return (dealt.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
@@ -174,12 +169,15 @@ def audit(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFrame:
     kept = materialize(counts.where("term <> ''").drop("docs").join(terms, ["lang", "term"]), "kept-terms")
     langs = kept.groupBy("lang", "term").agg(F.first("lang_count").alias("n")).groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = materialize(counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-                         .na.fill(0, ["total", "terms", "lang_total"]).withColumn("unseen", _share("0", "total")), "sources")
+    totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("rows"))
+    sources = (counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+               .na.fill(0, ["total", "rows", "terms", "lang_total"]))
+    sizes = sources.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_SOURCES).alias("blocks"),
+                                        F.ceil((F.sum("rows") + 1) / SLICE_ROWS).alias("slices"))
+    groups = materialize(sources.join(sizes, "lang").withColumn("unseen", _share("0", "total")), "sources")
     # One row for each source of a language: Spark picks the join by the written table's size.
     counted = kept.join(groups, ["lang", "source"])
-    pairs = _pairs(counted.select("lang", "source", "term", _share("count", "total").alias("share")), groups)
+    pairs = _pairs(counted.select("lang", "source", "term", _share("count", "total").alias("share"), "blocks", "slices"), groups)
     likely = (kept.select("lang", "source", "term", "count", "lang_count").sortWithinPartitions("lang", "source", "term")
               .mapInArrow(_keep_skyband(top), "lang string, source string, term string, count long, lang_count long"))
     value = _share("count", "total") - _share("lang_count", "lang_total")
