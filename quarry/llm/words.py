@@ -25,20 +25,27 @@ WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
 class PowerTable:
-    """Powers of an odd base modulo 2**64 and of its inverse, grown on demand."""
+    """Powers of an odd base modulo 2**64 and of its inverse; the first ``KEPT`` are computed once and kept."""
+
+    KEPT = (1 << 20) + 1
 
     def __init__(self, base: np.uint64):
-        self.base = base
-        self.inverse = np.uint64(pow(int(base), -1, 2**64))
-        self.up = self.down = np.ones(1, np.uint64)
+        self.bases = base, np.uint64(pow(int(base), -1, 2**64))
+        self.kept: tuple[np.ndarray, np.ndarray] | None = None
+
+    def _powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        out = np.ones((2, n), np.uint64)
+        with np.errstate(over="ignore"):
+            for powers, base in zip(out, self.bases):
+                powers[1:] = base
+                np.cumprod(powers, out=powers)
+        return out[0], out[1]
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 1 << 16)
-            with np.errstate(over="ignore"):
-                self.up, self.down = (np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, b))])
-                                      for b in (self.base, self.inverse))
-        return self.up[:n], self.down[:n]
+        if n > self.KEPT:
+            return self._powers(n)
+        self.kept = self.kept or self._powers(self.KEPT)
+        return self.kept[0][:n], self.kept[1][:n]
 
 
 _BYTE_POWERS, _WORD_POWERS = PowerTable(BYTE_BASE), PowerTable(WORD_BASE)
