@@ -78,9 +78,9 @@ def player_ranking_job(spark: SparkSession, root: str) -> DataFrame:
 def fair_team_scores(events: DataFrame, suspects_path: str, size_ms: int = HOUR_MS) -> DataFrame:
     """Team totals per window without users whose total is over 2.5 times the window's mean.
 
-    The suspicious users of each window are written to ``suspects_path`` with their totals.
+    Events without an ``event_time`` are in no window. The suspicious users of each window are written to ``suspects_path`` with their totals.
     """
-    scores = materialize(events.groupBy(_slot(size_ms).alias("_slot"), "user", "team").agg(
+    scores = materialize(events.where(F.col("event_time").isNotNull()).groupBy(_slot(size_ms).alias("_slot"), "user", "team").agg(
         F.sum("score").alias("_score")), "window-scores")
     users = scores.groupBy("_slot", "user").agg(F.sum("_score").alias("total_score"))
     # One row per window, written so that Spark knows how small it is.

@@ -1,9 +1,9 @@
 """Leaderboard branches over a running stream of game lines, equal to their batch forms.
 
 The input's own micro-batches (landing slots of files, publish minutes of messages) set the watermark, as in
-``quarry.operators.lateness``. One Spark micro-batch may hold many of them, but each must arrive whole. Open
-windows and users' totals are carried from one Spark micro-batch to the next in a ``ResultLog``. Rows are
-counted by prefix scans, so a team or user with a large share of the rows is spread over many tasks.
+``quarry.operators.lateness``. One Spark micro-batch may hold many of them, but each must arrive whole. Each
+window's and each user's current total is kept in the table of a ``ResultLog``, to which a Spark micro-batch
+writes only what it changed. Rows are counted by prefix scans, so a team or user with a large share of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -48,9 +48,11 @@ def _parsed(batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFram
         *order, "user", "team", "score", "event_ms", "reject_reason", F.when(rejected, F.col("value")).alias("value")),
         "stream-lines")
     marks = checked.agg(
-        F.max(order[0]).cast("bigint").alias("last_batch"), F.max(F.when(~rejected, F.col("event_ms"))).alias("seen_ms"),
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(rejected).alias("n_rejected")).first().asDict()
-    log.info("%s lines, %s rejected", marks["n_lines"], marks["n_rejected"])
+        F.max(order[0]).cast("bigint").alias("last_batch"),
+        F.max(F.when(~rejected & lt.datable("event_ms"), F.col("event_ms"))).alias("seen_ms"),
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(rejected).alias("n_rejected"),
+        F.count_if(~rejected & ~lt.datable("event_ms")).alias("n_undated")).first().asDict()
+    log.info("%s lines, %s rejected, %s with a time that no timestamp holds", marks["n_lines"], marks["n_rejected"], marks["n_undated"])
     return checked, checked.where(~rejected), checked.where(rejected).select(*order, "value", "reject_reason"), marks
 
 
@@ -59,15 +61,23 @@ def _message(key: str) -> Column:
     return encode_utf8(format_pair(key, "total_score"))
 
 
+def _still_open(state: DataFrame | None, last: Row | None, windows: Windows) -> DataFrame | None:
+    """Windows that the watermark after ``last`` has not passed for good."""
+    if state is None or last.reached_ms is None:
+        return state
+    return state.where(F.col("window_end_ms") > F.lit(last.reached_ms - windows.lateness_ms))
+
+
 def _team_step(batch: DataFrame, last: Row | None, carried: DataFrame | None, order: Sequence[str],
                windows: Windows, kind: str) -> Step:
     checked, events, rejected, marks = _parsed(batch, order)
+    carried = _still_open(carried, last, windows)
     seen, reached = (last.seen_ms, last.reached_ms) if last else (None, None)
     wm = lt.batch_watermarks(checked, events, order[0], before_ms=seen, ended=False)
     classified = lt.classify_lateness(events, wm, windows.size_ms, windows.lateness_ms, order[0])
     counts = materialize(lt.window_counts(classified, TEAM, carried=carried), "open-windows")
     if kind == "totals":
-        results = counts.where("changed").select(*TEAM, "window_start_ms", "window_end_ms", "total_score")
+        results = None
     else:
         results = lt.watermark_panes(counts, wm, TEAM, windows.lateness_ms, windows.early_every, windows.late_every,
                                      reached)
@@ -79,10 +89,7 @@ def _team_step(batch: DataFrame, last: Row | None, carried: DataFrame | None, or
                 carried=carried))
     marks["seen_ms"] = max((t for t in (seen, marks["seen_ms"]) if t is not None), default=None)
     marks["reached_ms"] = wm.agg(F.max("wm_ms")).first()[0]
-    still_open = F.lit(True)
-    if marks["reached_ms"] is not None:
-        still_open = F.col("window_end_ms") + F.lit(windows.lateness_ms) > F.lit(marks["reached_ms"])
-    return Step(results, counts.where(still_open).drop("changed"), marks, rejected)
+    return Step(results, counts.where("changed").drop("changed"), [*TEAM, "window_start_ms", "window_end_ms"], marks, rejected)
 
 
 def _run_teams(lines: DataFrame, board: ResultLog, checkpoint: str, order: Sequence[str], windows: Windows,
@@ -95,7 +102,7 @@ def _closing_panes(board: ResultLog, windows: Windows) -> DataFrame:
     """Panes of the windows still open, as they fire if no more input comes; nothing is written."""
     last = board.last()
     end = board.spark.createDataFrame([(last.last_batch + 1, lt.LONG_MAX)], "batch BIGINT, wm_ms BIGINT")
-    return lt.watermark_panes(board.state(last), end, TEAM, windows.lateness_ms, windows.early_every,
+    return lt.watermark_panes(_still_open(board.state(last), last, windows), end, TEAM, windows.lateness_ms, windows.early_every,
                               windows.late_every, last.reached_ms)
 
 
@@ -141,10 +148,9 @@ def team_totals(lines: DataFrame, board: ResultLog, checkpoint: str, windows: Wi
 
 
 def published_totals(board: ResultLog) -> DataFrame:
-    """The newest total of each team and window, corrections included."""
+    """The current total of each team and window, corrections included."""
     group = ["team", "window_start_ms", "window_end_ms"]
-    newest = board.results().groupBy(*group).agg(F.max_by("total_score", "epoch").alias("total_score"))
-    both = newest.unionByName(_corrections(board))
+    both = board.state(board.last()).select(*group, "total_score").unionByName(_corrections(board))
     return _with_times(both.groupBy(*group).agg(F.sum("total_score").alias("total_score")))
 
 
@@ -165,7 +171,7 @@ def correct_totals(events: DataFrame, board: ResultLog, windows: Windows = Windo
     added to what the stream has published, so a second run finds nothing and the stream can go on.
     """
     start = F.col("event_ms") - F.pmod("event_ms", F.lit(windows.size_ms))
-    correct = events.groupBy("team", start.alias("window_start_ms")).agg(F.sum("score").alias("correct_total"))
+    correct = events.where(lt.datable("event_ms")).groupBy("team", start.alias("window_start_ms")).agg(F.sum("score").alias("correct_total"))
     published = published_totals(board).select("team", "window_start_ms", F.col("total_score").alias("published_total"))
     difference = F.col("correct_total") - F.coalesce("published_total", F.lit(0))
     wrong = materialize(
@@ -182,7 +188,7 @@ def user_totals(lines: DataFrame, board: ResultLog, checkpoint: str, every: int
     """Each user's all-time total after every ``every`` of their events, published as 'user: total'.
 
     Returns all panes so far: user, pane_index, total_score, data (the message in UTF-8).
-    The state is one small row per user, written anew with each Spark micro-batch.
+    A Spark micro-batch writes the totals of the users that it holds events of.
     """
 
     def step(batch: DataFrame, last: Row | None, carried: DataFrame | None) -> Step:
@@ -190,7 +196,8 @@ def user_totals(lines: DataFrame, board: ResultLog, checkpoint: str, every: int
         panes = every_nth(events, ["user"], order, every, "score", carried=carried)
         results = panes.select("user", "pane_index", F.col("run_score").cast("bigint").alias("total_score")).withColumn(
             "data", _message("user"))
-        return Step(results, key_totals(events, ["user"], "score", carried), marks, rejected)
+        known = None if carried is None else carried.join(events.select("user").distinct(), "user", "left_semi")
+        return Step(results, key_totals(events, ["user"], "score", known), ["user"], marks, rejected)
 
     run_logged(lines, board, checkpoint, step)
     return board.results().drop("epoch")

@@ -1,8 +1,8 @@
 """Results of a stateful stream, with the state that the next micro-batch goes on from.
 
-Spark may run a micro-batch again after a failure. Each attempt therefore writes its results and state under
-a name of its own, and one last small write commits the attempt. Readers take committed attempts only, so no
-result is lost or shown twice, and nothing written before is ever changed or removed.
+Spark may run a micro-batch again after a failure. Each attempt therefore writes its results and changes of
+state under a name of its own, and one last small write commits the attempt. Readers take committed attempts
+only, so no result is lost or shown twice, and nothing written before is ever changed or removed.
 """
 
 from __future__ import annotations
@@ -14,16 +14,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = ("epoch BIGINT, attempt STRING, last_batch BIGINT, seen_ms BIGINT, reached_ms BIGINT, "
-                 "n_lines BIGINT, n_rejected BIGINT")
+from quarry.streaming.keyed import KeyedTable
+
+#: ``parts`` is the version of the state table after the micro-batch, ``keys`` its key columns.
+COMMIT_FIELDS = {
+    "epoch": "BIGINT", "attempt": "STRING", "last_batch": "BIGINT", "seen_ms": "BIGINT", "reached_ms": "BIGINT",
+    "n_lines": "BIGINT", "n_rejected": "BIGINT", "n_undated": "BIGINT", "keys": "ARRAY<STRING>",
+    "parts": "ARRAY<STRUCT<name: STRING, n_rows: BIGINT>>"}
+COMMIT_SCHEMA = ", ".join(map(" ".join, COMMIT_FIELDS.items()))
 
 
 @dataclass
 class Step:
-    """What one micro-batch adds: results, the state after it, and the marks named in the commit."""
+    """What one micro-batch adds: results, the changed rows of the state, and the marks named in the commit.
+
+    The state has one row per ``keys``. A stream whose state is its result has no ``results``.
+    """
 
-    results: DataFrame
+    results: DataFrame | None
     state: DataFrame
+    keys: list[str]
     marks: dict[str, int | None]
     rejected: DataFrame
 
@@ -45,8 +55,11 @@ class ResultLog:
         return self.commits().orderBy(F.desc("epoch")).first()
 
     def state(self, commit: Row | None) -> DataFrame | None:
-        """The state after the micro-batch of ``commit``."""
-        return None if commit is None else self.spark.read.parquet(f"{self.path}/state/{commit.attempt}")
+        """The state after the micro-batch of ``commit``, one row per key."""
+        return None if commit is None else self._table(commit["keys"]).rows(commit.parts)
+
+    def _table(self, keys: list[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/state", keys)
 
     def results(self) -> DataFrame:
         """Results of all finished micro-batches, with their ``epoch``."""
@@ -60,15 +73,15 @@ class ResultLog:
         done = self.commits().select("epoch", "attempt")
         return self.spark.read.parquet(f"{self.path}/{kind}").join(done, "attempt").drop("attempt")
 
-    def add(self, epoch: int, step: Step) -> None:
-        """Write and commit one micro-batch."""
+    def add(self, epoch: int, step: Step, last: Row | None) -> None:
+        """Write and commit one micro-batch that follows the commit ``last``."""
         attempt = f"{epoch}-{uuid.uuid4().hex[:12]}"
         for kind, rows in (("results", step.results), ("rejected", step.rejected)):
-            rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.path}/{kind}")
-        step.state.write.parquet(f"{self.path}/state/{attempt}")
-        commit = {"epoch": epoch, "attempt": attempt} | step.marks
-        names = [c.split()[0] for c in COMMIT_SCHEMA.split(", ")]
-        self.spark.createDataFrame([tuple(commit.get(n) for n in names)], COMMIT_SCHEMA).coalesce(1).write.mode(
+            if rows is not None:
+                rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.path}/{kind}")
+        parts = self._table(step.keys).upsert(last.parts if last else [], step.state, epoch, attempt)
+        commit = {"epoch": epoch, "attempt": attempt, "keys": step.keys, "parts": parts} | step.marks
+        self.spark.createDataFrame([tuple(map(commit.get, COMMIT_FIELDS))], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append").parquet(f"{self.path}/commits")
 
 
@@ -79,7 +92,7 @@ def run_logged(stream: DataFrame, log: ResultLog, checkpoint: str,
     def process(batch: DataFrame, epoch: int) -> None:
         last = log.last()
         if last is None or last.epoch < epoch:
-            log.add(epoch, step(batch, last, log.state(last)))
+            log.add(epoch, step(batch, last, log.state(last)), last)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

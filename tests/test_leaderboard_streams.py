@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 import simulate
 from quarry.operators.parse import parse_game_events
+from quarry.plans import players
 from quarry.session import fresh_path
 from quarry.streaming import leaderboard
+from quarry.streaming.keyed import MAX_PARTS, KeyedTable
 from quarry.streaming.log import ResultLog
 
 SIZE, LATENESS = 60_000, 120_000
@@ -99,3 +101,35 @@ def test_corrections_complete_the_totals_once(spark, lines):
     got = leaderboard.published_totals(board).select("team", "window_start_ms", "total_score").collect()
     assert {(r[0], r[1]): r[2] for r in got} == dict(want)
     assert leaderboard.correct_totals(events, board, WINDOWS).count() == 0
+
+
+def test_times_that_no_timestamp_holds_stop_nothing(spark, lines):
+    _, records = lines
+    odd = [(slot, "f", 950 + i, f"u9,odd,5,{time}") for i, (slot, time) in enumerate(
+        [(0, 2**63 - 1), (1, 9_500_000_000_000_000), (3, -2**63), (6, 2**63 - 1)])]
+    boards = []
+    for rows in (records, records + odd):
+        board, checkpoint = ResultLog(spark, fresh_path(spark, "totals")), fresh_path(spark, "cp")
+        for stream in land_in_waves(spark, rows):
+            totals = leaderboard.team_totals(stream, board, checkpoint, WINDOWS)
+        boards.append(Counter(map(tuple, totals.collect())))
+    assert boards[0] == boards[1]
+    assert board.commits().agg(F.sum("n_undated")).first()[0] == len(odd)
+    events = parse_game_events(spark.createDataFrame(records + odd, LINE_COLUMNS))
+    assert leaderboard.correct_totals(events, board, WINDOWS).where("team = 'odd'").count() == 0
+    assert players.fair_team_scores(events, fresh_path(spark, "suspects")).where("team = 'odd'").count() == 0
+
+
+def test_keyed_table_keeps_the_newest_row_and_few_parts(spark):
+    rng = random.Random(3)
+    table, parts, want, folded, written = KeyedTable(spark, fresh_path(spark, "keyed"), ["k", "w"]), [], {}, 0, 0
+    for epoch in range(14):
+        changed = {(f"k{rng.randrange(200 if epoch == 0 else 40)}", 1): rng.random() for _ in range(300 if epoch == 0 else 8)}
+        rows = spark.createDataFrame([(*k, v) for k, v in changed.items()], "k STRING, w INT, total DOUBLE")
+        table.upsert(parts, rows, epoch, f"{epoch}-lost")  # an attempt whose commit never came
+        parts = table.upsert(parts, rows, epoch, f"{epoch}-done")
+        want |= changed
+        assert {(r.k, r.w): r.total for r in table.rows(parts).collect()} == want and len(parts) <= MAX_PARTS + 1
+        written += len(changed) if epoch else 0
+        folded += sum(n for name, n in parts if name == f"{epoch}-done-folded")
+    assert 0 < folded < 4 * written
