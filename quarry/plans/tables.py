@@ -3,19 +3,15 @@ requests, and one classifier trained per final table."""
 
 from __future__ import annotations
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ml
+from quarry.operators.many_models import GroupedClassifiers, save_models
 from quarry.operators.tables import Replay, wide_rows
-from quarry.session import fresh_path, materialize
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 TRAINING_COLUMNS = [*ml.FEATURES, ml.LABEL]
 
 
@@ -64,36 +60,19 @@ def training_table_service_job(spark: SparkSession, root: str, failures: str | N
     return replay.final_rows()
 
 
-def training_service_job(spark: SparkSession, root: str, output: str | None = None,
-                         model: str = "mlp", parallelism: int = 4) -> DataFrame:
-    """One classifier per final table that declares the nine training columns.
+def training_service_job(spark: SparkSession, root: str, output: str | None = None, model: str = "mlp") -> DataFrame:
+    """One classifier per final table that declares the nine training columns, with its metrics on the table's rows.
 
-    The final rows are written once, partitioned by table, so each fit reads only its own table.
-    Each fit is itself a distributed MLlib job; up to ``parallelism`` fits run at the same time.
+    All tables are trained in the same passes. The models are saved in ``output``, one folder per table.
     """
     ml.check_model_name(model)
-    out = output or fresh_path(spark, "training-service")
     replay = Replay(_requests(spark, root))
     cols = replay.final_columns().where(
         F.forall(F.array(*[F.lit(c) for c in TRAINING_COLUMNS]), lambda c: F.array_contains(F.col("columns"), c)))
     rows = wide_rows(replay.final_rows().join(cols.select("table_name"), "table_name", "left_semi"),
                      TRAINING_COLUMNS)
-    ok = F.lit(True)
-    for c in TRAINING_COLUMNS:
-        ok = ok & F.col(c).isNotNull()
-    training = rows.where(ok & F.col(ml.LABEL).isin(0.0, 1.0)).withColumnRenamed(ml.LABEL, "label")
-    path = f"{out}/rows"
-    training.write.partitionBy("table_name").parquet(path)
-    stored = spark.read.parquet(path)
-    names = [r[0] for r in stored.select("table_name").distinct().collect()]
-
-    def fit(name: str) -> DataFrame:
-        part = stored.where(F.col("table_name") == name)
-        fitted = ml.train_mlp(part, model)
-        ml.save_model(fitted, f"{out}/models/{name}")
-        return ml.evaluate(ml.score(fitted, part)).select(F.lit(name).alias("table_name"), "*")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(lambda n: fit(n).collect()[0], sorted(names)))
-    schema = "table_name string, n_rows bigint, accuracy double, loss double"
-    return spark.createDataFrame([tuple(r) for r in results], schema)
+    training = rows.dropna(subset=TRAINING_COLUMNS).where(F.col(ml.LABEL).isin(0.0, 1.0))
+    classifiers = GroupedClassifiers(training, "table_name", ml.FEATURES, ml.LABEL)
+    models = classifiers.fit()
+    save_models(models, "table_name", output or fresh_path(spark, "table-models"))
+    return classifiers.evaluate(models)
