@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.windows import tumbling_sum, window_metadata
+from quarry.operators.windows import sliding_sum, tumbling_sum, window_metadata
 from quarry.session import fresh_path
 from quarry.sources.catalog import create_table, drop_table
 from quarry.sources.csv import scan_csv_header
@@ -46,3 +48,22 @@ def test_dropping_an_unknown_table_is_an_error(spark):
     assert not spark.catalog.tableExists(name)
     with pytest.raises(LookupError):
         drop_table(spark, name)
+
+
+@pytest.mark.parametrize("size, slide", [(30, 5), (7, 3), (10, 10), (7200, 3000)])
+def test_sliding_sums_equal_those_of_each_event_in_all_its_windows(spark, size, slide):
+    rng = random.Random(size)
+    events = spark.createDataFrame(
+        [(rng.choice(["hot", "hot", "b", None]), rng.choice([None, 1, 5, -2]), rng.choice([rng.randrange(-9000, 9000), rng.randrange(50)]) * 500)
+         for _ in range(600)] + [("late", 1, 9_223_372_036_854_775)], "user STRING, score LONG, ms LONG").withColumn("at", F.timestamp_millis("ms"))
+    size, slide = f"{size} seconds", f"{slide} seconds"
+    want = events.where("user is null or user <> 'late'").groupBy("user", F.window("at", size, slide).alias("w")).agg(
+        F.sum("score"), F.count("*")).selectExpr("user", "w.start", "w.end", "`sum(score)`", "`count(1)`")
+    got = sliding_sum(events, "user", "at", size, slide, count="n")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_sliding_sums_shuffle_slices_only(spark):
+    events = spark.range(9).selectExpr("id % 2 as user", "id as score", "timestamp_seconds(id) as at")
+    plan = sliding_sum(events, "user", "at", "30 seconds", "5 seconds")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
