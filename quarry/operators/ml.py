@@ -62,11 +62,11 @@ def training_line_rejects(df: DataFrame, text: str = "value") -> DataFrame:
     return df.where(~(ok & label.isin(0.0, 1.0)))
 
 
-def scoring_lines(df: DataFrame, text: str = "value") -> tuple[DataFrame, DataFrame]:
+def scoring_lines(df: DataFrame, text: str = "value", missing: float | None = 0.0) -> tuple[DataFrame, DataFrame]:
     """Unlabelled lines: (kept, rejected). The fixed header is skipped, not rejected.
 
     A kept line has exactly eight comma-separated fields, each decimal or empty once trimmed; empty
-    fields become 0 after the conversion.
+    fields become ``missing`` after the conversion.
     """
     header = ",".join(FEATURES)
     body = df.where(F.col(text) != header)
@@ -74,7 +74,7 @@ def scoring_lines(df: DataFrame, text: str = "value") -> tuple[DataFrame, DataFr
     ok = (F.size(fields) == 8) & F.forall(
         fields, lambda f: (F.trim(f) == "") | F.trim(f).rlike(DECIMAL_TEXT))
     kept = body.where(ok).select(
-        "*", *[F.coalesce(decimal_or_null(F.get(fields, i)), F.lit(0.0)).alias(n) for i, n in enumerate(FEATURES)])
+        "*", *[F.coalesce(decimal_or_null(F.get(fields, i)), F.lit(missing)).alias(n) for i, n in enumerate(FEATURES)])
     return kept, body.where(~ok)
 
 

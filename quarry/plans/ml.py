@@ -9,18 +9,20 @@ train one first when none is given.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_metrics_csv, format_metrics_json
 from quarry.functions.hashing import hash_split as hash_split_rows
-from quarry.functions.numeric import DECIMAL_TEXT, cast_numeric_strict, decimal_or_null
+from quarry.functions.numeric import WHITE_SPACE, cast_numeric_strict, decimal_or_null
 from quarry.operators import ml
+from quarry.operators.remote import SCORED, score_remotely
 from quarry.operators.running import prefix_scan
 from quarry.session import fresh_path, materialize
 from quarry.sources.csv import scan_csv_fields as split_csv_fields
-from quarry.sources.jsonio import body_outcomes, scan_json_records as json_records, sink_json_records
+from quarry.sources.jsonio import records_column, scan_json_records as json_records, sink_json_records
 from quarry.sources.tables import read_table
 from quarry.sources.text import sink_text
 
@@ -254,6 +256,20 @@ def predict_batched(spark: SparkSession, root: str, batch_size: int = 75) -> Dat
     return scored.select("line_id", "probability", "class")
 
 
+def remote_scoring_job(spark: SparkSession, root: str, make_transport: Callable[[], Callable[[str], str]],
+                       output: str | None = None, batch_size: int = 50) -> DataFrame:
+    """Score unlabelled lines through a prediction service: line_id, status and class.
+
+    The answers are written as JSON records, and lines without one are set aside with their line_id.
+    """
+    out = output or fresh_path(spark, "remote-predictions")
+    kept, _ = ml.scoring_lines(_measurements(spark, root, PREDICT_PREFIX), missing=None)
+    scored = materialize(score_remotely(kept.select("line_id", *ml.FEATURES), ml.FEATURES, make_transport, batch_size), "remote-scores")
+    scored.where(F.col("status") == SCORED).select("answer").write.text(f"{out}/records")
+    scored.where(F.col("status") != SCORED).select("line_id", "status").write.parquet(f"{out}/set-aside")
+    return scored.select("line_id", "status", F.get_json_object("answer", "$.class").cast("int").alias("class"))
+
+
 def _scan_table_name(spark: SparkSession) -> tuple[str, str]:
     path = fresh_path(spark, "training-table")
     return "training_rows_" + path.rsplit("-", 1)[-1], path
@@ -294,12 +310,6 @@ def scan_json_records(spark: SparkSession, root: str) -> DataFrame:
     return json_records(_requests(spark, root), ml.FEATURES)
 
 
-def empty_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Requests whose body gives no records: not an array of objects, or an empty array."""
-    outcomes = body_outcomes(_requests(spark, root), ml.FEATURES)
-    return outcomes.where(F.col("n_records").isNull() | (F.col("n_records") == 0))
-
-
 def cast_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Every feature value of the request records as a double; other text fails the query."""
     recs = json_records(_requests(spark, root), ml.FEATURES)
@@ -312,19 +322,20 @@ def fill_missing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _request_values(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(records converted and filled, rejected request ids) where a bad value fails its request."""
-    recs = json_records(_requests(spark, root), ml.FEATURES)
-    ok = F.lit(True)
-    for c in ml.FEATURES:
-        t = F.trim(F.col(c))
-        ok = ok & (t.isNull() | (t == "") | t.rlike(DECIMAL_TEXT))
-    flagged = recs.withColumn("_ok", ok)
-    bad = flagged.where(~F.col("_ok")).select("request_id").distinct()
-    good = flagged.join(bad, "request_id", "left_anti")
-    values = good.select("request_id", "record_no", *[
-        F.coalesce(F.when(F.trim(F.col(c)) != "", F.trim(F.col(c)).cast("double")), F.lit(0.0)).alias(c)
-        for c in ml.FEATURES])
-    return values, bad
+    """(records converted and filled, rejected requests with the reason).
+
+    A request is rejected if its body is no array of objects, or if one of its values is no number.
+    """
+    decoded = materialize(_requests(spark, root).select(
+        "request_id", records_column("body", ml.FEATURES).alias("records")), "request-records")
+    blank = lambda text: F.trim(text, F.lit(WHITE_SPACE)) == ""
+    numbers = F.forall(F.flatten("records"), lambda t: t.isNull() | blank(t) | decimal_or_null(t).isNotNull())
+    reason = F.when(F.col("records").isNull(), "body").when(~numbers, "value")
+    judged = decoded.withColumn("reason", reason)
+    values = judged.where("reason is null").select("request_id", F.posexplode("records").alias("record_no", "record")).select(
+        "request_id", F.col("record_no").cast("int"),
+        *[F.coalesce(decimal_or_null(F.get("record", F.lit(i))), F.lit(0.0)).alias(c) for i, c in enumerate(ml.FEATURES)])
+    return values, judged.where("reason is not null").select("request_id", "reason")
 
 
 def prediction_service_job(spark: SparkSession, root: str, model_dir: str | None = None,

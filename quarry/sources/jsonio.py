@@ -70,13 +70,6 @@ def scan_json_records(df: DataFrame, names: Sequence[str], body: str = "body",
                            *[F.get(F.col("_r"), i).alias(n) for i, n in enumerate(names)])
 
 
-def body_outcomes(df: DataFrame, names: Sequence[str], body: str = "body",
-                  keep: Sequence[str] = ("request_id",)) -> DataFrame:
-    """Per body: the keep columns and n_records (null when the body is not an array of objects)."""
-    return df.select(*keep, F.size(records_column(body, names)).alias("n_records")).select(
-        *keep, F.when(F.col("n_records") >= 0, F.col("n_records")).alias("n_records"))
-
-
 def sink_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per row and line, every column a key, nulls written as null."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
