@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.ml import CLIP, HIDDEN_LAYERS
 from quarry.session import materialize
@@ -83,12 +84,13 @@ class GroupedClassifiers:
 
     def __init__(self, rows: DataFrame, group: str, features: Sequence[str], label: str = "label"):
         self.group, self.features, self.label = group, list(features), label
-        self.sizes = [len(self.features), *HIDDEN_LAYERS, 1]
+        self.sizes, self.kind = [len(self.features), *HIDDEN_LAYERS, 1], rows.schema[group].dataType.simpleString()
         data = materialize(rows.select(F.col(group).alias("group"), *(F.col(c).cast("double").alias(c) for c in [*features, label])), "grouped-rows")
         scale = lambda c: F.when(F.stddev_pop(c) > 0, F.stddev_pop(c)).otherwise(1.0)
         #: One row per group: its number of rows and slices, and how its features are scaled.
         self.groups = materialize(data.groupBy("group").agg(
             F.count("*").alias("n_rows"), F.ceil(F.count("*") / SLICE_ROWS).alias("slices"),
+            (F.max(label) > F.min(label)).alias("both_labels"),
             F.array(*map(F.avg, self.features)).alias("means"), F.array(*map(scale, self.features)).alias("scales")), "groups")
         self.rows = data.join(self.groups.select("group", "slices"), "group").withColumn(
             "slice", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "slices")).drop("slices")
@@ -100,7 +102,7 @@ class GroupedClassifiers:
         return self.rows.groupBy(*key).cogroup(each.groupBy(*key)).applyInArrow(run, kind)
 
     def fit(self, rounds: int = ROUNDS, steps: int = STEPS) -> DataFrame:
-        """One model per group: ``group, n_rows, slices, means, scales, weights``."""
+        """One model per group: ``group, n_rows, slices, both_labels, means, scales, weights``."""
         features, label, sizes = self.features, self.label, self.sizes
 
         def train(rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -115,7 +117,7 @@ class GroupedClassifiers:
         weights = F.array(*map(F.lit, first_weights(sizes).tolist()))
         models = self.groups.withColumn("weights", weights)
         for _ in range(rounds):
-            means = (self._with_models(models, train, "group string, place int, sum double, n long")
+            means = (self._with_models(models, train, f"group {self.kind}, place int, sum double, n long")
                      .groupBy("group", "place").agg((F.sum("sum") / F.sum("n")).alias("weight"))
                      .groupBy("group").agg(F.array_sort(F.collect_list(F.struct("place", "weight"))).alias("weights")))
             models = materialize(self.groups.join(means.select("group", F.col("weights.weight").alias("weights")), "group"), "models")
@@ -129,14 +131,35 @@ class GroupedClassifiers:
             y = rows[label].to_numpy()
             p, _ = probabilities(np.array(model["weights"][0].as_py()), _matrix(rows, features, model), sizes)
             q = np.clip(p, CLIP, 1 - CLIP)
-            return pa.table({"group": [model["group"][0].as_py()], "n": [len(y)], "right": [int(((p > 0.5) == y).sum())],
+            return pa.table({"group": pa.repeat(model["group"][0], 1), "n": [len(y)], "right": [int(((p > 0.5) == y).sum())],
                              "loss": [float(-(y * np.log(q) + (1 - y) * np.log(1 - q)).sum())]})
 
-        found = self._with_models(models.withColumnRenamed(self.group, "group"), judge, "group string, n long, right long, loss double")
+        found = self._with_models(models.withColumnRenamed(self.group, "group"), judge, f"group {self.kind}, n long, right long, loss double")
         return found.groupBy(F.col("group").alias(self.group)).agg(
             F.sum("n").alias("n_rows"), (F.sum("right") / F.sum("n")).alias("accuracy"), (F.sum("loss") / F.sum("n")).alias("loss"))
 
 
+def score_groups(rows: DataFrame, models: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``probability`` of label 1 by their group's model, null for groups without one.
+
+    ``rows`` are counted first, so they should be stored.
+    """
+    features, sizes = list(features), [len(features), *HIDDEN_LAYERS, 1]
+    slices = -(-rows.count() // SLICE_ROWS) or 1
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(slices)).alias("slice")
+    each = models.select(group, "means", "scales", "weights", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"))
+
+    def run(rows: pa.Table, model: pa.Table) -> pa.Table:
+        found = pa.nulls(rows.num_rows, pa.float64())
+        if rows.num_rows and model.num_rows:
+            p, _ = probabilities(np.array(model["weights"][0].as_py()), _matrix(rows, features, model), sizes)
+            found = pa.array(p)
+        return rows.drop(["slice"]).append_column("probability", found)
+
+    return (rows.select("*", part).groupBy(group, "slice").cogroup(each.groupBy(group, "slice"))
+            .applyInArrow(run, StructType([*rows.schema.fields]).add("probability", "double")))
+
+
 def save_models(models: DataFrame, group: str, path: str) -> None:
     """Write each group's model under ``path``, in the place of the group's last one; other groups' models stay."""
     models.write.partitionBy(group).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.numeric import DECIMAL_TEXT, decimal_or_null
+from quarry.functions.numeric import DECIMAL_TEXT, WHITE_SPACE, decimal_or_null
 from quarry.session import materialize
+from quarry.sources.jsonio import records_column
 
 # The eight measurement features, in their documented order, and the label column.
 FEATURES = ["ntp", "pgc", "dbp", "tsft", "si", "bmi", "dpf", "age"]
@@ -78,6 +79,22 @@ def scoring_lines(df: DataFrame, text: str = "value", missing: float | None = 0.
     return kept, body.where(~ok)
 
 
+def request_values(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> tuple[DataFrame, DataFrame]:
+    """(records with their values, rejected requests with the reason) of requests with a JSON ``body``.
+
+    A record has ``keep``, its position ``record_no`` and the features as doubles; missing, null and blank
+    values are 0. A request is rejected if its body is no array of objects, or if one of its values is no number.
+    """
+    decoded = materialize(requests.select(*keep, records_column("body", FEATURES).alias("records")), "request-records")
+    blank = lambda text: F.trim(text, F.lit(WHITE_SPACE)) == ""
+    numbers = F.forall(F.flatten("records"), lambda t: t.isNull() | blank(t) | decimal_or_null(t).isNotNull())
+    judged = decoded.withColumn("reason", F.when(F.col("records").isNull(), "body").when(~numbers, "value"))
+    values = judged.where("reason is null").select(*keep, F.posexplode("records").alias("record_no", "record")).select(
+        *keep, F.col("record_no").cast("int"),
+        *[F.coalesce(decimal_or_null(F.get("record", F.lit(i))), F.lit(0.0)).alias(c) for i, c in enumerate(FEATURES)])
+    return values, judged.where("reason is not null").select(*keep, "reason")
+
+
 def assemble_features(features: Sequence[str] = FEATURES) -> Column:
     """The named features as an array<double>, in the given order."""
     return F.array(*[F.col(c).cast("double") for c in features])

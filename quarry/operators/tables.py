@@ -130,6 +130,12 @@ class Replay:
                           .cast("bigint").alias("n_rows"))
 
 
+def appended_records(replay: Replay, names: Sequence[str]) -> DataFrame:
+    """Every record that was ever appended, dropped tables included: ``put_id`` and one column per name."""
+    return replay.rows.groupBy("put_id", "id").agg(
+        *[F.max(F.when(F.col("column_name") == n, F.col("value"))).alias(n) for n in names])
+
+
 def wide_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Long (table_name, id, column_name, value) rows as one column per name."""
     return rows.groupBy("table_name", "id").agg(

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_metrics_csv, format_metrics_json
 from quarry.functions.hashing import hash_split as hash_split_rows
-from quarry.functions.numeric import WHITE_SPACE, cast_numeric_strict, decimal_or_null
+from quarry.functions.numeric import cast_numeric_strict, decimal_or_null
 from quarry.operators import ml
 from quarry.operators.remote import SCORED, score_remotely
 from quarry.operators.running import prefix_scan
 from quarry.session import fresh_path, materialize
 from quarry.sources.csv import scan_csv_fields as split_csv_fields
-from quarry.sources.jsonio import records_column, scan_json_records as json_records, sink_json_records
+from quarry.sources.jsonio import scan_json_records as json_records, sink_json_records
 from quarry.sources.tables import read_table
 from quarry.sources.text import sink_text
 
@@ -321,29 +321,12 @@ def fill_missing(spark: SparkSession, root: str) -> DataFrame:
     return cast_numeric(spark, root).na.fill(0.0, subset=ml.FEATURES)
 
 
-def _request_values(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(records converted and filled, rejected requests with the reason).
-
-    A request is rejected if its body is no array of objects, or if one of its values is no number.
-    """
-    decoded = materialize(_requests(spark, root).select(
-        "request_id", records_column("body", ml.FEATURES).alias("records")), "request-records")
-    blank = lambda text: F.trim(text, F.lit(WHITE_SPACE)) == ""
-    numbers = F.forall(F.flatten("records"), lambda t: t.isNull() | blank(t) | decimal_or_null(t).isNotNull())
-    reason = F.when(F.col("records").isNull(), "body").when(~numbers, "value")
-    judged = decoded.withColumn("reason", reason)
-    values = judged.where("reason is null").select("request_id", F.posexplode("records").alias("record_no", "record")).select(
-        "request_id", F.col("record_no").cast("int"),
-        *[F.coalesce(decimal_or_null(F.get("record", F.lit(i))), F.lit(0.0)).alias(c) for i, c in enumerate(ml.FEATURES)])
-    return values, judged.where("reason is not null").select("request_id", "reason")
-
-
 def prediction_service_job(spark: SparkSession, root: str, model_dir: str | None = None,
                            output: str | None = None) -> DataFrame:
     """Score every record of the scoring requests with the saved model; bad requests reported."""
     folder = _trained_folder(spark, root, model_dir)
     out = output or fresh_path(spark, "scoring-service")
-    values, bad = _request_values(spark, root)
+    values, bad = ml.request_values(_requests(spark, root))
     bad.write.mode("errorifexists").parquet(f"{out}/rejected")
     fitted = ml.load_model(f"{folder}/model")
     stored = materialize(ml.score(fitted, values).select("request_id", "record_no", *ml.FEATURES, "class"),

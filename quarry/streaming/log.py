@@ -28,11 +28,12 @@ COMMIT_SCHEMA = ", ".join(map(" ".join, COMMIT_FIELDS.items()))
 class Step:
     """What one micro-batch adds: results, the changed rows of the state, and the marks named in the commit.
 
-    The state has one row per ``keys``. A stream whose state is its result has no ``results``.
+    The state has one row per ``keys``. A stream whose state is its result has no ``results``, and one that
+    carries nothing on has no ``state``.
     """
 
     results: DataFrame | None
-    state: DataFrame
+    state: DataFrame | None
     keys: list[str]
     marks: dict[str, int | None]
     rejected: DataFrame
@@ -56,7 +57,7 @@ class ResultLog:
 
     def state(self, commit: Row | None) -> DataFrame | None:
         """The state after the micro-batch of ``commit``, one row per key."""
-        return None if commit is None else self._table(commit["keys"]).rows(commit.parts)
+        return None if commit is None or not commit.parts else self._table(commit["keys"]).rows(commit.parts)
 
     def _table(self, keys: list[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/state", keys)
@@ -79,7 +80,9 @@ class ResultLog:
         for kind, rows in (("results", step.results), ("rejected", step.rejected)):
             if rows is not None:
                 rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.path}/{kind}")
-        parts = self._table(step.keys).upsert(last.parts if last else [], step.state, epoch, attempt)
+        parts = last.parts if last else []
+        if step.state is not None:
+            parts = self._table(step.keys).upsert(parts, step.state, epoch, attempt)
         commit = {"epoch": epoch, "attempt": attempt, "keys": step.keys, "parts": parts} | step.marks
         self.spark.createDataFrame([tuple(map(commit.get, COMMIT_FIELDS))], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append").parquet(f"{self.path}/commits")

@@ -6,8 +6,8 @@ import json
 
 import pytest
 
+from quarry.operators import ml
 from quarry.operators.remote import RequestFailed, RequestRefused, score_remotely
-from quarry.plans import ml
 
 
 def made_up_service():
@@ -44,9 +44,8 @@ def test_rows_without_an_answer_are_set_aside(spark):
     assert {r["x"]: r["status"] for r in found} == {13: "failed", 2: "scored"}
 
 
-def test_bad_requests_are_reported_and_cost_no_other_request(spark, tmp_path):
+def test_bad_requests_are_reported_and_cost_no_other_request(spark):
     bodies = ['[{"ntp": "\\t6 ", "age": 1}, {"bmi": ""}]', '{"ntp": 1}', '[1]', "[{", None, "[]", '[{"ntp": "six"}, {"ntp": 1}]', '[{"ntp": null}]']
-    spark.createDataFrame(list(enumerate(bodies)), "request_id LONG, body STRING").write.parquet(f"{tmp_path}/scoring_requests.parquet")
-    values, rejected = ml._request_values(spark, str(tmp_path))
+    values, rejected = ml.request_values(spark.createDataFrame(list(enumerate(bodies)), "request_id LONG, body STRING"))
     assert {(r["request_id"], r["record_no"], r["ntp"]) for r in values.collect()} == {(0, 0, 6.0), (0, 1, 0.0), (7, 0, 0.0)}
     assert {tuple(r) for r in rejected.collect()} == {(1, "body"), (2, "body"), (3, "body"), (4, "body"), (6, "value")}
