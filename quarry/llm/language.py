@@ -33,11 +33,12 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 def _term_shares(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct n-grams with their share of all its n-grams."""
-    chars = Characters(column)
-    grams = [chars.ngrams(n, BITS) for n in SIZES]
-    for a, b in zip(chars.first, chars.first[1:]):
-        index, times = np.unique(np.concatenate([g[a:b - n + 1] for g, n in zip(grams, SIZES)]), return_counts=True)
-        yield index, times / max(times.sum(), 1)
+    for batch in slices([pa.RecordBatch.from_arrays([column], ["text"])], "text", 1 << 19):
+        chars = Characters(batch["text"])
+        grams = [chars.ngrams(n, BITS) for n in SIZES]
+        for a, b in zip(chars.first, chars.first[1:]):
+            index, times = np.unique(np.concatenate([g[a:b - n + 1] for g, n in zip(grams, SIZES)]), return_counts=True)
+            yield index.astype(np.int32), (times / max(times.sum(), 1)).astype(np.float32)
 
 
 @dataclass
