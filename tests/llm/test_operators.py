@@ -289,3 +289,26 @@ def test_pipeline_on_odd_tables(spark, docs, tmp_path):
     docs.drop("key", "fingerprint").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 20
+
+
+def test_short_answers_drop_no_text_and_callers_columns_stay(spark):
+    rng = random.Random(30)
+    passage = prose(rng, 20, "exam")
+    rows = [(1, prose(rng, 60) + " the end", "a", 7, "x"), (2, "so " + passage + " it went", "b", 8, "y"), (3, "the", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string, ID_KEY int, url_key string")
+    tests = spark.createDataFrame([(1, "the"), (2, passage), (3, None)], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.drop_contaminated(docs, tests).collect())) == [rows[0], rows[2]]
+    assert sorted(map(tuple, simhash.keep_one_per_group(docs).collect())) == rows
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == rows
+    judged = urls.judge(docs.withColumnRenamed("text", "url"), queries.URL_RULES)
+    assert sorted(r["url_key"] or "" for r in judged.collect()) == ["", "x", "y"]
+
+
+def test_long_texts_are_tokenized_in_parts(spark):
+    rng = random.Random(31)
+    text = "\t".join(prose(rng, 1000) for _ in range(150)) + " <|endoftext|> É" + "w" * 5000
+    assert len(text) > 1 << 20
+    docs = spark.createDataFrame([(1, text), (2, "short"), (3, None)], "doc_id long, text string")
+    found = packing.pack(docs, TOKENIZER, with_ids=True).where("doc_id = 1").orderBy("start").collect()
+    ids = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert sum((r["ids"] for r in found), []) == ids + [2]
