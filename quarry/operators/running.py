@@ -19,6 +19,7 @@ totals and the local scans read that one copy (which also survives a lost execut
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,11 +104,13 @@ def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
     needed = df.select(*dict.fromkeys([*keys, *order, value]))
     run = running_totals(needed, keys, order, sums=[value], chunks=chunks)
     if carried is not None:
-        before = carried.select(*keys, F.col("n_rows").alias("_n"), F.col("total").alias("_total"))
-        run = (run.join(before, list(keys), "left")
+        before = carried.select(*[F.col(k).alias(f"_before_{k}") for k in keys], F.col("n_rows").alias("_n"),
+                                F.col("total").alias("_total"))
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_before_{k}")) for k in keys])
+        run = (run.join(before, same, "left")
                .withColumn("run_count", F.col("run_count") + F.coalesce("_n", F.lit(0)))
                .withColumn(f"run_{value}", F.col(f"run_{value}") + F.coalesce("_total", F.lit(0)))
-               .drop("_n", "_total"))
+               .drop("_n", "_total", *[f"_before_{k}" for k in keys]))
     return (run.where(F.pmod(F.col("run_count"), F.lit(n)) == 0)
             .withColumn("pane_index", F.expr(f"run_count div {int(n)}") - 1))
 
@@ -117,3 +120,13 @@ def key_totals(df: DataFrame, keys: Sequence[str], value: str, carried: DataFram
     rows = df.select(*keys, F.lit(1).cast("bigint").alias("n_rows"), F.col(value).cast("bigint").alias("total"))
     both = rows if carried is None else rows.unionByName(carried)
     return both.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+
+
+def go_on_counting(df: DataFrame, key: str, order: Sequence[str], n: int, value: str,
+                   carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``every_nth`` of the next part of a stream, and the new ``key_totals`` of the keys that it holds."""
+    panes = every_nth(df, [key], order, n, value, carried=carried)
+    if carried is not None:
+        seen = df.select(F.col(key).alias("_seen")).distinct()
+        carried = carried.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_semi")
+    return panes, key_totals(df, [key], value, carried)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as agg
 from quarry.session import fresh_path, materialize
+from quarry.sources.csv import scan_csv_header
 from quarry.sources.jsonio import read_json_lines, sink_json_records
 from quarry.sources.tables import read_table
 from quarry.sources.text import sink_text
 
 FAN_COLUMNS = ["row_id", "file_name", "name", "job", "department", "club", "gender", "salary"]
+#: Fields of the supporters' CSV files, in any order.
+CSV_COLUMNS = [c for c in FAN_COLUMNS if c != "file_name"]
 
 
 def _fans(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +41,19 @@ def fans_by_club(fans: DataFrame) -> DataFrame:
 
 def fans_by_club_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Members' names per routed club, also written as ``club: names`` text lines."""
-    stored = materialize(fans_by_club(_fans(spark, root)), "fans-by-club")
+    return write_fans_by_club(_fans(spark, root), output)
+
+
+def fans_by_club_from_files(spark: SparkSession, folder: str, output: str | None = None,
+                            null_text: str | None = None) -> DataFrame:
+    """``fans_by_club_job`` over the CSV files of ``folder``, each read by its own header."""
+    return write_fans_by_club(scan_csv_header(spark, folder, CSV_COLUMNS, null_text=null_text), output)
+
+
+def write_fans_by_club(fans: DataFrame, output: str | None = None) -> DataFrame:
+    """Members' names per routed club, stored, and written to ``output`` as ``club: names`` lines."""
+    spark = fans.sparkSession
+    stored = materialize(fans_by_club(fans), "fans-by-club")
     line = F.concat(F.col("club"), F.lit(": "), F.col("names"))
     sink_text(stored.select(line.alias("line")), output or fresh_path(spark, "fans-by-club-out"))
     return stored

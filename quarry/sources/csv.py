@@ -50,12 +50,12 @@ def scan_csv_fields(df: DataFrame, names: Sequence[str], text: str = "value",
 
 
 def scan_csv_header(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str],
-                    max_fields: int | None = None) -> DataFrame:
+                    max_fields: int | None = None, null_text: str | None = None) -> DataFrame:
     """Read CSV files together; each value goes to the column that its own file's header names.
 
     Files may order their columns differently. Every value is text exactly as written, line breaks within
     quotes included; an empty field, or one that a file lacks, is empty text. ``max_fields`` is the largest
-    number of fields of a file, if that is more than ``names``. The files' first records are found in a pass
+    number of fields of a file, if that is more than ``names``. Fields that read ``null_text`` are null. The files' first records are found in a pass
     of their own and joined back, so no list of files is handled outside Spark.
     """
     raw = [f"_c{i}" for i in range(max_fields or len(names))]
@@ -68,6 +68,7 @@ def scan_csv_header(spark: SparkSession, paths: str | Sequence[str], names: Sequ
 
     def named(name: str) -> Column:
         place = F.array_position("_names", name)
-        return F.coalesce(F.get("_values", (place - 1).cast("int")), F.lit("")).alias(name)
+        value = F.coalesce(F.get("_values", (place - 1).cast("int")), F.lit(""))
+        return (value if null_text is None else F.nullif(value, F.lit(null_text))).alias(name)
 
     return records.join(headers, "_file").where(F.col("_at") != F.col("_first")).select(*[named(n) for n in names])

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from quarry.functions.formatting import format_pair
 from quarry.functions.messages import decode_utf8, strip_newline
 from quarry.operators import parse as ps
-from quarry.operators.windows import window_metadata
 from quarry.sources.text import relative_name
 from quarry.streaming import sinks, sources
 from quarry.streaming.triggers import count_triggered_stream
@@ -114,16 +113,6 @@ def user_panes_to_table(spark: SparkSession, messages_folder: str, table: str, l
     return spark.table(table)
 
 
-def team_panes_to_table(spark: SparkSession, messages_folder: str, table: str, location: str,
-                        checkpoint: str, size: str = "3 minutes", lateness: str = "6 minutes") -> DataFrame:
-    """Append team sums per window, accepting rows up to ``lateness`` behind, to ``table``."""
-    events = game_events_from_messages(_distinct_message_stream(spark, messages_folder))
-    sums = team_window_sums(events, size, delay=lateness)
-    rows = window_metadata(sums)
-    sinks.run_to_end(sinks.sink_stream_table(rows, table, TEAM_TABLE_COLUMNS, location, checkpoint))
-    return spark.table(table)
-
-
 def leaderboard_stream(spark: SparkSession, lines_folder: str, out_root: str, checkpoint_root: str,
                        team_size: str = "30 seconds", user_every: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """Two queries over the landed game lines: team sums per window and user panes, each to text.

@@ -19,9 +19,10 @@ from quarry.functions.formatting import format_pair
 from quarry.functions.messages import decode_utf8, encode_utf8, minute_batch, strip_newline
 from quarry.operators import lateness as lt
 from quarry.operators import parse as ps
-from quarry.operators.running import every_nth, key_totals
+from quarry.operators.running import go_on_counting
 from quarry.session import materialize
 from quarry.streaming.log import ResultLog, Step, run_logged
+from quarry.streaming.sinks import run_to_end, sink_stream_files
 from quarry.streaming.sources import MESSAGE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,10 @@ class Windows:
 
 
 def _parsed(batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
-    """Lines parsed and stored once: (all, accepted, rejected, counts and greatest values)."""
+    """Lines parsed, unless ``parse_once`` did, and stored: (all, accepted, rejected, counts and greatest values)."""
     rejected = F.col("reject_reason").isNotNull()
-    checked = materialize(ps.check_game_lines(batch).select(
+    lines = batch if "reject_reason" in batch.columns else ps.check_game_lines(batch)
+    checked = materialize(lines.select(
         *order, "user", "team", "score", "event_ms", "reject_reason", F.when(rejected, F.col("value")).alias("value")),
         "stream-lines")
     marks = checked.agg(
@@ -98,7 +100,7 @@ def _run_teams(lines: DataFrame, board: ResultLog, checkpoint: str, order: Seque
                lambda batch, last, carried: _team_step(batch, last, carried, order, windows, kind))
 
 
-def _closing_panes(board: ResultLog, windows: Windows) -> DataFrame:
+def closing_panes(board: ResultLog, windows: Windows) -> DataFrame:
     """Panes of the windows still open, as they fire if no more input comes; nothing is written."""
     last = board.last()
     end = board.spark.createDataFrame([(last.last_batch + 1, lt.LONG_MAX)], "batch BIGINT, wm_ms BIGINT")
@@ -120,7 +122,7 @@ def team_panes(lines: DataFrame, board: ResultLog, checkpoint: str, windows: Win
     _run_teams(lines, board, checkpoint, order, windows, "panes")
     panes = board.results().drop("epoch")
     if ended:
-        panes = panes.unionByName(_closing_panes(board, windows))
+        panes = panes.unionByName(closing_panes(board, windows))
     return _with_times(panes).select("team", "window_start", "window_end", "pane_index", "pane_timing", "total_score",
                                      F.col("emitted_batch").cast("int").alias("emitted_batch"))
 
@@ -136,7 +138,7 @@ def team_messages(lines: DataFrame, board: ResultLog, checkpoint: str, size_ms:
     _run_teams(lines, board, checkpoint, order, windows, "messages")
     sums = board.results().drop("epoch")
     if ended:
-        sums = sums.unionByName(_closing_panes(board, windows).withColumn("data", _message("team")))
+        sums = sums.unionByName(closing_panes(board, windows).withColumn("data", _message("team")))
     return _with_times(sums).select("team", "window_start", "window_end", "total_score", "data")
 
 
@@ -193,11 +195,10 @@ def user_totals(lines: DataFrame, board: ResultLog, checkpoint: str, every: int
 
     def step(batch: DataFrame, last: Row | None, carried: DataFrame | None) -> Step:
         _, events, rejected, marks = _parsed(batch, order)
-        panes = every_nth(events, ["user"], order, every, "score", carried=carried)
+        panes, totals = go_on_counting(events, "user", order, every, "score", carried)
         results = panes.select("user", "pane_index", F.col("run_score").cast("bigint").alias("total_score")).withColumn(
             "data", _message("user"))
-        known = None if carried is None else carried.join(events.select("user").distinct(), "user", "left_semi")
-        return Step(results, key_totals(events, ["user"], "score", known), ["user"], marks, rejected)
+        return Step(results, totals, ["user"], marks, rejected)
 
     run_logged(lines, board, checkpoint, step)
     return board.results().drop("epoch")
@@ -219,6 +220,13 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema("batch_id INT, file_name STRING, line_id BIGINT, value STRING").parquet(folder)
 
 
+def parse_once(lines: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Parse the lines landed since the last run into ``folder``; returns the stream that several branches read."""
+    checked = ps.check_game_lines(lines).drop("event_time")
+    run_to_end(sink_stream_files(checked, folder, checkpoint))
+    return lines.sparkSession.readStream.schema(checked.schema).parquet(folder)
+
+
 def copied_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of distinct messages copied to ``folder``, as lines; a publish minute is a micro-batch."""
     messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)

@@ -70,6 +70,15 @@ class ResultLog:
         """Lines that could not be parsed, with the reason."""
         return self._committed("rejected")
 
+    def stream_results(self) -> DataFrame:
+        """The results as a stream, for a sink with a checkpoint of its own.
+
+        Open it between runs: files whose micro-batch has not been committed by then are passed over for good.
+        """
+        folder = f"{self.path}/results"
+        rows = self.spark.readStream.schema(self.spark.read.parquet(folder).schema).parquet(folder)
+        return rows.join(F.broadcast(self.commits().select("attempt")), "attempt", "left_semi").drop("attempt")
+
     def _committed(self, kind: str) -> DataFrame:
         done = self.commits().select("epoch", "attempt")
         return self.spark.read.parquet(f"{self.path}/{kind}").join(done, "attempt").drop("attempt")
