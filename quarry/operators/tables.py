@@ -6,7 +6,8 @@ table: the last valid POST and the last DELETE strictly before it; the table exi
 is the later one. That also names each life of a table ("generation") by the last DELETE before
 it, so every request knows which generation it touches without any sequential loop. Row ids are
 a running sum of appended record counts per generation. Both scans are ``prefix_scan``, so one
-table with a huge share of the requests is still spread over many tasks.
+table with a huge share of the requests is still spread over many tasks. They carry only what a request
+declares (columns, keys and number of records); the records join their request at the end, by its unique id.
 """
 
 from __future__ import annotations
@@ -20,18 +21,21 @@ from quarry.operators.running import prefix_scan
 
 ALL_METHODS = ("POST", "PUT", "GET", "DELETE")
 NO_DELETE = -1
+RECORDS = "array<map<string, double>>"
 
 
 class Replay:
     """The outcome of every request and the rows of every generation of every table."""
 
     def __init__(self, requests: DataFrame, methods: Sequence[str] = ALL_METHODS):
-        reqs = requests.where(F.col("method").isin(*methods)).select(
-            "request_id", "method", "table_name", "body")
         columns = F.from_json(F.col("body"), "struct<columns: array<string>>")["columns"]
-        is_post, is_del = F.col("method") == "POST", F.col("method") == "DELETE"
-        valid_post = is_post & columns.isNotNull()
-        ev = (reqs.withColumn("columns", F.when(is_post, columns))
+        records = F.from_json(F.col("body"), RECORDS)
+        is_post, is_put, is_del = (F.col("method") == m for m in ("POST", "PUT", "DELETE"))
+        valid_post = is_post & F.col("columns").isNotNull()
+        ev = (requests.where(F.col("method").isin(*methods)).select(
+                  "request_id", "method", "table_name", F.when(is_post, columns).alias("columns"),
+                  F.when(is_put & records.isNotNull(), F.size(records)).cast("bigint").alias("n_records"),
+                  F.when(is_put, F.array_distinct(F.flatten(F.transform(records, F.map_keys)))).alias("record_keys"))
               .withColumn("_post_id", F.when(valid_post, F.col("request_id")))
               .withColumn("_del_id", F.when(is_del, F.col("request_id"))))
         ev = prefix_scan(ev, ["table_name"], ["request_id"],
@@ -49,16 +53,17 @@ class Replay:
 
         puts = ev.where((F.col("method") == "PUT") & F.col("exists_before"))
         puts = puts.drop("columns").join(self.generations.drop("created_by"), ["table_name", "generation"])
-        recs = F.from_json(F.col("body"), "array<map<string, double>>")
-        fits = F.forall(recs, lambda r: F.forall(F.map_keys(r), lambda k: F.array_contains(F.col("columns"), k)))
-        checked = puts.withColumn("_recs", recs).withColumn("put_ok", F.col("_recs").isNotNull() & fits)
+        fits = F.forall("record_keys", lambda k: F.array_contains(F.col("columns"), k))
+        checked = puts.withColumn("put_ok", F.col("n_records").isNotNull() & fits)
         self._put_checks = checked.select("request_id", "put_ok")
-        ok_puts = checked.where(F.col("put_ok")).withColumn("n_records", F.size("_recs").cast("bigint"))
+        ok_puts = checked.where(F.col("put_ok")).select("request_id", "table_name", "generation", "columns", "n_records")
         ok_puts = prefix_scan(ok_puts, ["table_name", "generation"], ["request_id"],
                               {"_ids_before": ("sum", "n_records")}, inclusive=False)
         self.appends = ok_puts.select("request_id", "table_name", "generation", "n_records")
-        records = ok_puts.select("table_name", "generation", F.col("request_id").alias("put_id"),
-                                 "_ids_before", "columns", F.posexplode("_recs").alias("_pos", "_rec"))
+        bodies = requests.where(is_put).select("request_id", "body")
+        records = ok_puts.join(bodies, "request_id").select(
+            "table_name", "generation", F.col("request_id").alias("put_id"), "_ids_before", "columns",
+            F.posexplode(F.from_json("body", RECORDS)).alias("_pos", "_rec"))
         self.rows = records.select(
             "table_name", "generation", "put_id",
             (F.col("_ids_before") + F.col("_pos") + 1).alias("id"),

@@ -102,3 +102,59 @@ def fair_team_scores(events: DataFrame, suspects_path: str, size_ms: int = HOUR_
 def fair_team_scores_job(spark: SparkSession, root: str, suspects: str | None = None) -> DataFrame:
     """Hourly team scores that bots don't decide; the players left out are written beside them."""
     return fair_team_scores(_events(spark, root), suspects or fresh_path(spark, "suspicious-players"))
+
+
+def _real_day() -> Column:
+    """The UTC day of an event, or null outside the years 2000 to 2099 (times sent in seconds, or not real)."""
+    return F.when(F.year("event_time").between(2000, 2099), F.to_date("event_time"))
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """How many of the users who first played on a day played again on each later day.
+
+    A user's days are gathered in one row; there are at most as many as the years allow, however much they play.
+    """
+    users = events.select("user", _real_day().alias("day")).where(F.col("day").isNotNull()).groupBy("user").agg(
+        F.min("day").alias("cohort_day"), F.collect_set("day").alias("_days"))
+    active = users.select("cohort_day", F.explode("_days").alias("_day")).groupBy(
+        "cohort_day", F.date_diff("_day", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("n_active"))
+    cohort = Window.partitionBy("cohort_day")
+    return active.select("cohort_day", "days_later",
+                         F.max(F.when(F.col("days_later") == 0, F.col("n_active"))).over(cohort).alias("n_cohort"), "n_active")
+
+
+def player_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users who came back, by the day they started and the number of days since."""
+    return retention(_events(spark, root))
+
+
+EVENT = ["user", "team", "score", "event_ms"]
+
+
+def replayed_events(events: DataFrame, originals_path: str, replays_path: str) -> DataFrame:
+    """What events that were delivered more than once add to each team's score.
+
+    Equal user, team, score and time make one event; its first delivery by ``batch_id`` and ``line_id`` is the
+    original. Originals are written to ``originals_path`` with their number of deliveries, and the ``line_id`` of
+    each replay with that of its original to ``replays_path``.
+    """
+    first = F.min(F.struct("batch_id", "line_id"))
+    events.groupBy(*EVENT).agg(first.alias("_first"), F.count(F.lit(1)).alias("n_deliveries")).select(
+        *EVENT, "_first.*", "n_deliveries").write.parquet(originals_path)
+    originals = events.sparkSession.read.parquet(originals_path)
+    repeated = originals.where(F.col("n_deliveries") > 1).select(*EVENT, F.col("line_id").alias("original_line_id"))
+    events.join(repeated, EVENT).where(F.col("line_id") != F.col("original_line_id")).select(
+        "line_id", "original_line_id").write.parquet(replays_path)
+
+    score, replays = F.col("score").cast("decimal(19,0)"), F.col("n_deliveries") - 1
+    return originals.groupBy("team").agg(
+        F.sum(score * F.col("n_deliveries")).cast("bigint").alias("total_score"),
+        F.sum(score * replays).cast("bigint").alias("replayed_score"), F.sum(replays).alias("n_replayed"))
+
+
+def replayed_events_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each team's score and the part of it that comes from repeated deliveries."""
+    ensure_utc(spark)
+    lines = read_table(spark, root, "game_lines").select("batch_id", "line_id", "value")
+    output = output or fresh_path(spark, "replayed-events")
+    return replayed_events(parse_game_events(lines), f"{output}/originals", f"{output}/replays")

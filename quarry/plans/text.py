@@ -82,3 +82,8 @@ def sink_text_lines(spark: SparkSession, root: str, output: str | None = None) -
     path = output or fresh_path(spark, "text-shards")
     sink_text(_lines(spark, root).select("value"), path, ".txt")
     return read_lines(spark, path)
+
+
+def file_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return agg.distinctive_words(_lines(spark, root), "file_name", tk.UNICODE_WORD)

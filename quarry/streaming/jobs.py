@@ -12,19 +12,18 @@ a single event-time watermark, the one its windows are defined by.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import format_pair
-from quarry.functions.messages import decode_utf8, strip_newline
 from quarry.operators import parse as ps
 from quarry.sources.text import relative_name
-from quarry.streaming import sinks, sources
-from quarry.streaming.triggers import count_triggered_stream
+from quarry.streaming import leaderboard, sinks, sources
+from quarry.streaming.log import ResultLog
 
-LINE_SCHEMA = "batch_id INT, file_name STRING, line_id BIGINT, value STRING"
 LINE_ORDER = ["batch_id", "line_id"]
-MESSAGE_ORDER = ["publish_time", "message_id"]
 
 
 def ingest_text_files(spark: SparkSession, folder: str, output: str, checkpoint: str,
@@ -58,17 +57,6 @@ def game_events_from_lines(lines: DataFrame) -> DataFrame:
     return ps.parse_game_events(lines.select(*LINE_ORDER, "value")).select(*LINE_ORDER, *ps.GAME_COLUMNS)
 
 
-def game_events_from_messages(messages: DataFrame) -> DataFrame:
-    """Accepted game events of a stream of distinct messages; invalid UTF-8 is a rejected line."""
-    lines = messages.select(*MESSAGE_ORDER, strip_newline(decode_utf8("data")).alias("value"))
-    return ps.parse_game_events(lines).select(*MESSAGE_ORDER, *ps.GAME_COLUMNS)
-
-
-def user_panes(events: DataFrame, order: list[str], every: int) -> DataFrame:
-    """Each user's accumulating total after every ``every`` of their events."""
-    return count_triggered_stream(events, ["user"], order, every, "score")
-
-
 def team_window_sums(events: DataFrame, size: str, slide: str | None = None,
                      delay: str = "0 seconds") -> DataFrame:
     """Team score per event-time window, emitted once when the watermark passes the window end.
@@ -83,23 +71,25 @@ def team_window_sums(events: DataFrame, size: str, slide: str | None = None,
                     F.col("window.end").alias("window_end"), "total_score"))
 
 
+def _new_user_panes(lines: DataFrame, checkpoint: str, every: int, order: Sequence[str]) -> DataFrame:
+    """Each user's total after every ``every`` of their events, as a stream of the panes not yet published.
+
+    Totals are kept under ``checkpoint``. A user with a large share of the rows is spread over many tasks.
+    """
+    board = ResultLog(lines.sparkSession, f"{checkpoint}/totals")
+    leaderboard.user_totals(lines, board, f"{checkpoint}/lines", every, order)
+    return board.stream_results()
+
+
 def user_panes_to_text(spark: SparkSession, lines_folder: str, output: str, checkpoint: str,
-                       every: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
+                       every: int = 10) -> DataFrame:
     """Write 'user: total' for every user pane of the landed game lines; return all lines so far."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = game_events_from_lines(reader.parquet(lines_folder))
-    panes = user_panes(events, LINE_ORDER, every)
-    sinks.run_to_end(sinks.sink_stream_text(panes.select(format_pair("user", "total_score").alias("line")),
-                                            output, checkpoint))
+    panes = _new_user_panes(leaderboard.landed_lines(spark, lines_folder), checkpoint, every, leaderboard.FILE_ORDER)
+    lines = panes.select(format_pair("user", "total_score").alias("line"))
+    sinks.run_to_end(sinks.sink_stream_text(lines, output, f"{checkpoint}/output"))
     return spark.read.text(output).select(F.col("value").alias("line"))
 
 
-def _distinct_message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(sources.MESSAGE_SCHEMA).parquet(folder)
-
-
 USER_TABLE_COLUMNS = "user STRING, total_score BIGINT"
 TEAM_TABLE_COLUMNS = "team STRING, total_score BIGINT, window_start STRING, processing_time STRING"
 
@@ -107,9 +97,9 @@ TEAM_TABLE_COLUMNS = "team STRING, total_score BIGINT, window_start STRING, proc
 def user_panes_to_table(spark: SparkSession, messages_folder: str, table: str, location: str,
                         checkpoint: str, every: int = 10) -> DataFrame:
     """Append every user pane of the distinct messages to ``table``; return the table."""
-    events = game_events_from_messages(_distinct_message_stream(spark, messages_folder))
-    panes = user_panes(events, MESSAGE_ORDER, every).select("user", "total_score")
-    sinks.run_to_end(sinks.sink_stream_table(panes, table, USER_TABLE_COLUMNS, location, checkpoint))
+    panes = _new_user_panes(leaderboard.copied_messages(spark, messages_folder), checkpoint, every,
+                            leaderboard.MESSAGE_ORDER).select("user", "total_score")
+    sinks.run_to_end(sinks.sink_stream_table(panes, table, USER_TABLE_COLUMNS, location, f"{checkpoint}/output"))
     return spark.table(table)
 
 
@@ -120,12 +110,8 @@ def leaderboard_stream(spark: SparkSession, lines_folder: str, out_root: str, ch
     Each branch has its own checkpoint, so one can be restarted or fall behind without the other.
     Returns the lines written by each branch so far.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    events = game_events_from_lines(reader.parquet(lines_folder))
+    events = game_events_from_lines(leaderboard.landed_lines(spark, lines_folder))
     teams = team_window_sums(events, team_size).select(format_pair("team", "total_score").alias("line"))
-    users = user_panes(events, LINE_ORDER, user_every).select(format_pair("user", "total_score").alias("line"))
-    q1 = sinks.sink_stream_text(teams, f"{out_root}/teams", f"{checkpoint_root}/teams")
-    q2 = sinks.sink_stream_text(users, f"{out_root}/users", f"{checkpoint_root}/users")
-    sinks.run_to_end(q1)
-    sinks.run_to_end(q2)
-    return spark.read.text(f"{out_root}/teams"), spark.read.text(f"{out_root}/users")
+    sinks.run_to_end(sinks.sink_stream_text(teams, f"{out_root}/teams", f"{checkpoint_root}/teams"))
+    users = user_panes_to_text(spark, lines_folder, f"{out_root}/users", f"{checkpoint_root}/users", user_every)
+    return spark.read.text(f"{out_root}/teams").select(F.col("value").alias("line")), users
