@@ -34,12 +34,17 @@ WINDOW, MIN_EQUAL = 15, 0.8
 MIN_WORDS = 13
 #: Benchmark words that are searched for at once; this bounds what is broadcast. More are taken in turns.
 BLOCK_WORDS = 250_000
+#: Characters of a text that are split into words at once.
+PIECE_CHARS = 1 << 16
 
 
 def _words(text: str) -> Column:
     """Hashes of a text's words in lower case: runs of letters and digits, or single characters of ``UNSPACED``."""
     spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), f"({UNSPACED})", " $1 ")
-    return F.transform(F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    # Only the hashes of a long text are held at once, its words a piece at a time. A piece ends where a word ends.
+    pieces = F.regexp_extract_all(spaced, F.lit(rf"(?s).{{1,{PIECE_CHARS}}}+[\p{{L}}\p{{N}}]*+"), 0)
+    return F.flatten(F.transform(pieces, lambda piece: F.transform(
+        F.filter(F.split(piece, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))))
 
 
 def _masks(length: int) -> tuple[str, ...]:
@@ -47,27 +52,34 @@ def _masks(length: int) -> tuple[str, ...]:
     return MASKS if length >= LONG else SHORT_MASKS.get(length, ())
 
 
-def _seeds(words: str, lengths: dict[str, list[int]], passages: bool = False) -> Column:
-    """Seeds of a word array for each mask in ``lengths``, one per word, null where the mask does not fit.
+def _seeds(texts: DataFrame, words: str, at: str, lengths: dict[str, list[int]], passages: bool = False) -> DataFrame:
+    """``texts`` with a row for each seed of its ``words``: the seed and ``at``, the place of its first word.
 
-    ``lengths`` has the passage lengths that need a mask, ``LONG`` for all from there on; of ``passages``, only
-    those get its seeds.
+    ``lengths`` has, for each mask, the passage lengths that need it, ``LONG`` for all from there on; of
+    ``passages``, only those get its seeds. A seed is null where its mask does not fit.
     """
     size = F.size(words)
 
-    def seed(mask: str):
-        kept = [i for i, bit in enumerate(mask) if bit == "1"]
-        fits = F.least(size, F.lit(LONG)).isin(lengths[mask]) if passages else F.lit(True)
-        return lambda at: F.when(fits & (at + len(mask) <= size), F.xxhash64(F.lit(int(mask, 2)), *(F.get(F.col(words), at + i) for i in kept)))
+    def seed(mask: str) -> Column:
+        fits = F.col(at) + len(mask) <= size
+        if passages:
+            fits &= F.least(size, F.lit(LONG)).isin(lengths[mask])
+        kept = [F.get(F.col(words), F.col(at) + i) for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(fits, F.xxhash64(F.lit(int(mask, 2)), *kept))
 
-    none = F.array().cast("array<bigint>")
-    found = F.concat(none, *(F.transform(F.sequence(F.lit(0), size - 1), seed(mask)) for mask in lengths))
-    return F.when(size > 0, found).otherwise(none)
+    # The outer form keeps Spark from hashing the words once more to test for empty arrays.
+    placed = texts.select("*", F.posexplode_outer(words).alias(at, "word")).drop("word")
+    return placed.select("*", F.explode(F.array(*map(seed, lengths)).cast("array<bigint>")).alias("seed"))
 
 
-def _place(position: str, words: str) -> Column:
-    """Place of a seed in its text, from its position in the array of seeds."""
-    return F.col(position) % F.size(words)
+def _before() -> Column:
+    """Place of the seed's first word in ``near``."""
+    return F.least(F.col("at"), F.lit(WINDOW - 1))
+
+
+def _near(words: str) -> Column:
+    """The words around a seed that a window with its first word can hold."""
+    return F.slice(words, F.col("at") - _before() + 1, _before() + WINDOW)
 
 
 def _overlap() -> Column:
@@ -75,9 +87,9 @@ def _overlap() -> Column:
     width = F.least(F.lit(WINDOW), F.size("test_words"))
     low = F.greatest(F.lit(0), F.col("test_at") + 1 - width)
     high = F.least(F.col("test_at"), F.size("test_words") - width)
-    shift = F.col("at") - F.col("test_at")
+    shift = _before() - F.col("test_at")
     equal = F.transform(F.sequence(low, high + width - 1),
-                        lambda i: F.when((i + shift >= 0) & (F.get("words", i + shift) == F.get("test_words", i)), 1).otherwise(0))
+                        lambda i: F.when((i + shift >= 0) & (F.get("near", i + shift) == F.get("test_words", i)), 1).otherwise(0))
     sums = F.transform(F.sequence(F.lit(1), high - low + 1),
                        lambda s: F.aggregate(F.slice(equal, s, width), F.lit(0), lambda a, b: a + b))
     return F.array_max(sums) / width
@@ -98,19 +110,16 @@ def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", test_id:
     blocks = -(-total // BLOCK_WORDS) or 1
     lengths = {mask: [n for n in sizes if mask in _masks(n)] for n in sorted(sizes) for mask in _masks(n)}
     hashed = docs.select(F.col(doc_id).alias("doc_id"), _words("text").alias("words"))
-    # The outer form keeps Spark from evaluating the seeds once more to test for empty arrays.
-    sought = (hashed.select("doc_id", "words", _seeds("words", lengths).alias("seeds"))
-              .select("doc_id", "words", F.posexplode_outer("seeds").alias("position", "seed")))
+    sought = _seeds(hashed, "words", "at", lengths)
 
     def search(block: int) -> DataFrame:
         own = tests.where(F.pmod(F.xxhash64("test_words"), F.lit(blocks)) == block)
-        seeds = (own.select("test_id", "test_words", _seeds("test_words", lengths, passages=True).alias("seeds"))
-                 .select("test_id", "test_words", F.posexplode("seeds").alias("test_position", "seed"))
-                 .where("seed is not null")
-                 .select("seed", F.xxhash64("test_id", "test_words").alias("passage"), _place("test_position", "test_words").alias("test_at")))
+        seeds = (_seeds(own, "test_words", "test_at", lengths, passages=True).where("seed is not null")
+                 .select("seed", F.xxhash64("test_id", "test_words").alias("passage"), "test_at"))
         passages = own.select(F.xxhash64("test_id", "test_words").alias("passage"), "test_id", "test_words")
-        hits = (sought.join(F.broadcast(seeds), "seed").join(F.broadcast(passages), "passage")
-                .withColumn("at", _place("position", "words")))
+        # A hit takes along the words around it, not the whole text: a long text can have very many hits.
+        hits = (sought.join(F.broadcast(seeds), "seed").select("doc_id", "at", _near("words").alias("near"), "passage", "test_at")
+                .join(F.broadcast(passages), "passage"))
         return (hits.select("doc_id", "test_id", (F.col("at") - F.col("test_at")).alias("first_word"), _overlap().alias("overlap"))
                 .where(F.col("overlap") >= MIN_EQUAL))
 

@@ -146,6 +146,22 @@ def test_short_and_unspaced_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in (1, 2, 4, 5, 7, 8, 9, 30)}
 
 
+def test_a_long_text_full_of_benchmark_passages_fits_in_memory(spark):
+    passage = " ".join(f"word{i}" for i in range(16))
+    docs = spark.createDataFrame([(1, " ".join([passage] * 2500)), (2, "漢字" * 20000 + passage)], "doc_id long, text string")
+    found = decontaminate.overlaps(docs, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 0, 1.0), (2, 7, 40000, 1.0)]
+
+
+def test_words_are_the_same_however_a_text_is_cut(spark, monkeypatch):
+    texts = spark.createDataFrame([("One twenty-second, ΟΔΟΣ 漢字kana 😀a😀 " + "x" * 50 + "  .",), ("...",), ("",), (None,)], "text string")
+    whole = texts.select(decontaminate._words("text")).collect()
+    assert [len(r[0]) for r in whole] == [9, 0, 0, 0]
+    for chars in (1, 2, 7):
+        monkeypatch.setattr(decontaminate, "PIECE_CHARS", chars)
+        assert texts.select(decontaminate._words("text")).collect() == whole
+
+
 def test_packing_holds_every_token_once(docs, rows, nothing):
     encoder = Tokenizer.from_file(TOKENIZER)
     found = packing.pack(docs, TOKENIZER, length=512, with_ids=True).collect()
