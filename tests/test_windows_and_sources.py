@@ -67,3 +67,18 @@ def test_sliding_sums_shuffle_slices_only(spark):
     events = spark.range(9).selectExpr("id % 2 as user", "id as score", "timestamp_seconds(id) as at")
     plan = sliding_sum(events, "user", "at", "30 seconds", "5 seconds")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_sliding_sums_hold_slices_only(spark):
+    events = spark.range(9).selectExpr("id % 2 as user", "id as score", "timestamp_seconds(id) as at")
+    plan = sliding_sum(events, "user", "at", "30 seconds", "5 seconds")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(") == 2
+
+
+def test_sliding_sums_keep_the_type_of_their_values(spark):
+    events = spark.createDataFrame([(1, 0.5, 3), (1, None, 9), (2, None, 4)], "user INT, score DOUBLE, s LONG").select(
+        "user", "score", F.col("score").cast("decimal(5,1)").alias("price"), F.timestamp_seconds("s").alias("at"))
+    for value in ("score", "price"):
+        got = sliding_sum(events, "user", "at", "10 seconds", "5 seconds", value=value)
+        rows = {(r["user"], r["window_start"].second): r["total_score"] for r in got.collect()}
+        assert {k: v if v is None else float(v) for k, v in rows.items()} == {(1, 55): 0.5, (1, 0): 0.5, (1, 5): None, (2, 55): None, (2, 0): None}
