@@ -9,13 +9,16 @@ field tuples; exploding, numbering and everything downstream stays in Spark.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Characters of request bodies that a worker decodes at once; decoded, they take many times their size.
+PART_CHARS = 1 << 18
+
 
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
@@ -50,13 +53,21 @@ def decode_records(body: str | None, names: Sequence[str]) -> list[list[str | No
     return out
 
 
+def _parts(bodies: pd.Series) -> Iterator[pd.Series]:
+    """``bodies`` in order, in parts of up to ``PART_CHARS`` characters besides their first body."""
+    ends = bodies.map(lambda b: len(b or "")).cumsum()
+    return (part for _, part in bodies.groupby(ends // PART_CHARS))
+
+
 def records_column(body: Column | str, names: Sequence[str]) -> Column:
     """array<array<string>> of the body's records, null when the body is not an array of objects."""
     names = list(names)
 
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-    def _decode(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: decode_records(b, names))
+    def _decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for bodies in batches:
+            for part in _parts(bodies):
+                yield part.map(lambda b: decode_records(b, names))
 
     return _decode(F.col(body) if isinstance(body, str) else body)
 

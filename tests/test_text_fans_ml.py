@@ -6,12 +6,14 @@ import json
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from quarry.operators import ml as mlops
 from quarry.plans import fans, ml, text
+from quarry.sources import jsonio
 from quarry.sources.catalog import drop_columns, project_to_schema
 from quarry.sources.tables import read_table
 
@@ -138,3 +140,19 @@ def test_project_to_schema_keeps_declared_columns(spark):
     assert drop_columns(df, "extra").columns == ["user", "total"]
     with pytest.raises(ValueError):
         project_to_schema(df, "missing STRING")
+
+
+def test_request_bodies_are_decoded_a_part_at_a_time(spark, monkeypatch):
+    bodies = pd.Series(["x" * n for n in (5, 0, 90, 3, 40, 40, 40, 7)] + [None], index=range(9))
+    monkeypatch.setattr(jsonio, "PART_CHARS", 50)
+    parts = [list(p) for p in jsonio._parts(bodies)]
+    assert [b for p in parts for b in p] == list(bodies) and len(parts) > 3
+    assert all(sum(len(b or "") for b in p[1:]) <= 50 for p in parts)
+
+
+def test_records_of_many_large_bodies_stay_with_their_requests(spark):
+    # Made-up requests: together they are several times what is decoded at once.
+    requests = spark.range(0, 3000, 1, 1).selectExpr(
+        "id as request_id", "if(id % 7 = 0, null, concat('[', array_join(array_repeat(concat('{\"v\": ', id, '.0}'), 40), ','), ']')) as body")
+    found = jsonio.scan_json_records(requests, ["v"]).groupBy("request_id", "v").count().collect()
+    assert sorted(map(tuple, found)) == [(i, f"{i}.0", 40) for i in range(3000) if i % 7]
