@@ -69,7 +69,8 @@ def records_column(body: Column | str, names: Sequence[str]) -> Column:
             for part in _parts(bodies):
                 yield part.map(lambda b: decode_records(b, names))
 
-    return _decode(F.col(body) if isinstance(body, str) else body)
+    # Spark repeats a deterministic function in the filter that it puts before an explode, and would decode twice.
+    return _decode.asNondeterministic()(F.col(body) if isinstance(body, str) else body)
 
 
 def scan_json_records(df: DataFrame, names: Sequence[str], body: str = "body",

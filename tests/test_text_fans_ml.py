@@ -156,3 +156,10 @@ def test_records_of_many_large_bodies_stay_with_their_requests(spark):
         "id as request_id", "if(id % 7 = 0, null, concat('[', array_join(array_repeat(concat('{\"v\": ', id, '.0}'), 40), ','), ']')) as body")
     found = jsonio.scan_json_records(requests, ["v"]).groupBy("request_id", "v").count().collect()
     assert sorted(map(tuple, found)) == [(i, f"{i}.0", 40) for i in range(3000) if i % 7]
+
+
+def test_request_bodies_are_decoded_once(spark):
+    requests = spark.createDataFrame([(1, '[{"v": 1}]'), (2, "[]"), (3, None)], "request_id INT, body STRING")
+    records = jsonio.scan_json_records(requests, ["v"])
+    assert records._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in records.collect()] == [(1, 0, "1")]
